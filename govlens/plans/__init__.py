@@ -1,0 +1,14 @@
+"""Jobs that write the layers: Bronze ingest, Silver refresh, Gold refresh and
+the daily refresh that runs them in order.
+
+Each job reads its inputs, replaces its tables in a ``TableStore`` and
+returns a small DataFrame describing what it did. Every step is safe to run
+again: tables are replaced, and the ingestion log's rows are written per run.
+"""
+
+from govlens.plans.bronze import bronze_ingest
+from govlens.plans.silver import silver_refresh
+from govlens.plans.gold import gold_refresh
+from govlens.plans.refresh import refresh_all
+
+__all__ = ["bronze_ingest", "silver_refresh", "gold_refresh", "refresh_all"]

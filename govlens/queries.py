@@ -14,6 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import posixpath
+
+from govlens import plans
 from govlens.operators import audit, clean, ingest_log, profile, reports, rollups, rules
 from govlens.policy import DEFAULT_RULES, RuleSet
 from govlens.sources import landing
@@ -305,3 +308,35 @@ def workbook_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xlsx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.xlsx_ingest(read_landing_files(spark, tables_dir))
+
+
+# -------------------------------------------------------------------- jobs
+
+
+def job_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """The table store the jobs write for one table directory: a folder named
+    after it under the session's shared folder, so a rerun replaces the
+    tables of the previous run."""
+    name = posixpath.basename(tables_dir.rstrip("/")) or "tables"
+    return TableStore.default(spark, f"govlens/{name}")
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the accepted landing workbooks into the store's raw table and
+    append their log rows; returns the appended rows."""
+    return plans.bronze_ingest(read_landing_files(spark, tables_dir), job_store(spark, tables_dir))
+
+
+def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and profile the raw table into the store; returns the reconciliation."""
+    return plans.silver_refresh(
+        read_raw(spark, tables_dir), read_ingestion_log(spark, tables_dir), job_store(spark, tables_dir)
+    )
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh Silver from the raw table, then Gold from the stored Silver
+    tables; returns the stored schema summary."""
+    store = job_store(spark, tables_dir)
+    plans.silver_refresh(read_raw(spark, tables_dir), read_ingestion_log(spark, tables_dir), store)
+    return plans.gold_refresh(store)

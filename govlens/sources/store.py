@@ -58,6 +58,10 @@ class TableStore:
         again replaces that run's rows only."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COLUMN}={run_key(run)}")
 
+    def read_run(self, name: str, run: str) -> DataFrame:
+        """The rows one run wrote into an append-only table."""
+        return self.spark.read.parquet(f"{self.path(name)}/{RUN_COLUMN}={run_key(run)}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

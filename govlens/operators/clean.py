@@ -5,16 +5,17 @@ repeat rows and re-register columns with different padding or payloads, so
 one record per pair is kept, chosen by a total order over the raw values; the
 choice therefore does not depend on row order, partitioning or retries.
 
-Scale: the choice is a ``min`` over a struct of the 26 raw values, which Spark
-aggregates partially on the map side, so a pair repeated across a third of
-the data shrinks to one row per task before the shuffle.
+Scale: the choice is the first row of each pair in that order; Spark applies
+the limit of one row per pair inside each task before the shuffle as well as
+after it, so a pair repeated across a third of the data shrinks to one row
+per task before it moves.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from govlens.functions import (
     blank_to_null,
@@ -69,23 +70,12 @@ def has_ids(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("column_id").isNotNull() & F.col("table_id").isNotNull())
 
 
-def _record_order() -> Column:
-    """A struct that orders raw rows by their 26 values in file column order,
-    each ascending with NULL after every value."""
-    parts = []
-    for i, c in enumerate(RAW_COLUMNS):
-        parts.append(F.col(c).isNull().alias(f"n{i}"))
-        parts.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*parts)
-
-
-def _kept_by_pair(raw: DataFrame) -> DataFrame:
-    """One row per trimmed id pair: the pair and the kept raw row as a struct."""
-    return (
-        has_ids(raw)
-        .groupBy(F.trim("table_id").alias(_TK), F.trim("column_id").alias(_CK))
-        .agg(F.min(_record_order()).alias(_BEST))
+def _ranked(raw: DataFrame) -> DataFrame:
+    """Rows with ids, numbered within their trimmed id pair in the kept order."""
+    order = Window.partitionBy(F.trim("table_id"), F.trim("column_id")).orderBy(
+        *[F.col(c).asc_nulls_last() for c in RAW_COLUMNS]
     )
+    return has_ids(raw).withColumn("_rank", F.row_number().over(order))
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:
@@ -94,9 +84,12 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
     Rows without ids are dropped; ids made only of spaces are kept. The kept
     row is the smallest by raw column_id and then the other raw columns in
     file order, NULLs last, so exact repeats are interchangeable.
+
+    Keeping the first row of each pair lets Spark limit every pair to one row
+    inside each task before the shuffle (a partial window group limit), so a
+    pair repeated across a third of the data costs one row per task.
     """
-    best = _kept_by_pair(raw)
-    return best.select(*[F.col(f"{_BEST}.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS)])
+    return _ranked(raw).where(F.col("_rank") == 1).select(*RAW_COLUMNS)
 
 
 def clean_records(deduped: DataFrame, loaded_at=None) -> DataFrame:
@@ -168,15 +161,19 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
     copies = has_ids(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     copies = copies.withColumns({_TK: F.trim("table_id"), _CK: F.trim("column_id")})
-    kept = _kept_by_pair(raw)
+    kept = dedupe_records(raw).select(
+        F.trim("table_id").alias(_TK),
+        F.trim("column_id").alias(_CK),
+        F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(RAW_COLUMNS)]).alias(_BEST),
+    )
     joined = copies.join(kept, [_TK, _CK], "inner")
     is_kept = F.lit(True)
     for i, c in enumerate(RAW_COLUMNS):
         is_kept = is_kept & F.col(c).eqNullSafe(F.col(f"{_BEST}.v{i}"))
     dropped = joined.select(
         *RAW_COLUMNS,
-        F.col(f"{_BEST}.v10").alias("kept_table_id"),
-        F.col(f"{_BEST}.v0").alias("kept_column_id"),
+        F.col(f"{_BEST}.v{RAW_COLUMNS.index('table_id')}").alias("kept_table_id"),
+        F.col(f"{_BEST}.v{RAW_COLUMNS.index('column_id')}").alias("kept_column_id"),
         (F.col("_copies") - F.when(is_kept, 1).otherwise(0)).alias("_extra"),
     ).where(F.col("_extra") > 0)
 

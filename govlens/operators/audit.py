@@ -194,51 +194,69 @@ def layer_row_counts(layers: dict) -> DataFrame:
     return out
 
 
+def _facts(df: DataFrame, measures: dict) -> DataFrame:
+    """One aggregate over a layer, returned as (measure, value) rows."""
+    agg = df.agg(*[F.coalesce(e, F.lit(0)).cast("bigint").alias(k) for k, e in measures.items()])
+    return _unpivot_rows(agg, [F.struct(F.lit(k).alias("measure"), F.col(k).alias("value")) for k in measures])
+
+
 def gold_consistency_check(layers: dict) -> DataFrame:
     """Rows and violation totals that must agree across Bronze, Silver, the
-    column detail and the table and schema summaries: one row per check."""
-    raw, rejected, silver = layers["raw"], layers["rejected"], layers["silver"]
-    detail, summary, schema = layers["column_detail"], layers["table_summary"], layers["schema_summary"]
-
-    def scalar(df: DataFrame, expr) -> "F.Column":
-        return df.agg(F.coalesce(expr, F.lit(0)).cast("bigint")).scalar()
+    column detail and the table and schema summaries: one row per check.
 
+    Each layer is aggregated once; the per-layer figures are unioned as
+    (measure, value) rows and folded into one row by a final aggregate, so
+    all layers are read in one job.
+    """
     count = F.count(F.lit(1))
-    raw_rows = scalar(raw, count)
-    null_id = scalar(raw, F.count_if(F.col("column_id").isNull() | F.col("table_id").isNull()))
-    duplicate = scalar(rejected, F.count_if(F.col("reason") == "duplicate"))
-    silver_rows = scalar(silver, count)
-    detail_rows = scalar(detail, count)
-    summary_rows = scalar(summary, count)
-    checks = [
-        ("raw_accounted", raw_rows, null_id + duplicate + silver_rows),
-        ("detail_rows", silver_rows, detail_rows),
-        ("table_columns", detail_rows, scalar(summary, F.sum("total_columns"))),
-        ("schema_columns", detail_rows, scalar(schema, F.sum("total_columns"))),
-        ("schema_tables", summary_rows, scalar(schema, F.sum("total_tables"))),
-        (
-            "tier_counts",
-            summary_rows,
-            scalar(
-                schema,
-                F.sum(
-                    F.col("high_maturity_table_count")
-                    + F.col("medium_maturity_table_count")
-                    + F.col("low_maturity_table_count")
-                ),
+    facts = [
+        _facts(layers["raw"], {
+            "raw_rows": count,
+            "null_id": F.count_if(F.col("column_id").isNull() | F.col("table_id").isNull()),
+        }),
+        _facts(layers["rejected"], {"duplicate": F.count_if(F.col("reason") == "duplicate")}),
+        _facts(layers["silver"], {"silver_rows": count}),
+        _facts(layers["column_detail"], {
+            "detail_rows": count,
+            "detail_pii": F.count_if(F.col("pii_non_compliant")),
+            "detail_unowned": F.count_if(F.col("unowned")),
+            "detail_uncertified": F.count_if(F.col("uncertified")),
+        }),
+        _facts(layers["table_summary"], {"summary_rows": count, "summary_columns": F.sum("total_columns")}),
+        _facts(layers["schema_summary"], {
+            "schema_columns": F.sum("total_columns"),
+            "schema_tables": F.sum("total_tables"),
+            "schema_tiers": F.sum(
+                F.col("high_maturity_table_count") + F.col("medium_maturity_table_count") + F.col("low_maturity_table_count")
             ),
-        ),
-        ("pii_totals", scalar(detail, F.count_if(F.col("pii_non_compliant"))), scalar(schema, F.sum("total_pii_noncompliant"))),
-        ("unowned_totals", scalar(detail, F.count_if(F.col("unowned"))), scalar(schema, F.sum("total_unowned_columns"))),
-        (
-            "uncertified_totals",
-            scalar(detail, F.count_if(F.col("uncertified"))),
-            scalar(schema, F.sum("total_uncertified_columns")),
-        ),
+            "schema_pii": F.sum("total_pii_noncompliant"),
+            "schema_unowned": F.sum("total_unowned_columns"),
+            "schema_uncertified": F.sum("total_uncertified_columns"),
+        }),
+    ]
+    union = facts[0]
+    for f in facts[1:]:
+        union = union.unionByName(f)
+    names = [
+        "raw_rows", "null_id", "duplicate", "silver_rows", "detail_rows", "detail_pii", "detail_unowned",
+        "detail_uncertified", "summary_rows", "summary_columns", "schema_columns", "schema_tables",
+        "schema_tiers", "schema_pii", "schema_unowned", "schema_uncertified",
+    ]
+    one = union.agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in names])
+    c = F.col
+    checks = [
+        ("raw_accounted", c("raw_rows"), c("null_id") + c("duplicate") + c("silver_rows")),
+        ("detail_rows", c("silver_rows"), c("detail_rows")),
+        ("table_columns", c("detail_rows"), c("summary_columns")),
+        ("schema_columns", c("detail_rows"), c("schema_columns")),
+        ("schema_tables", c("summary_rows"), c("schema_tables")),
+        ("tier_counts", c("summary_rows"), c("schema_tiers")),
+        ("pii_totals", c("detail_pii"), c("schema_pii")),
+        ("unowned_totals", c("detail_unowned"), c("schema_unowned")),
+        ("uncertified_totals", c("detail_uncertified"), c("schema_uncertified")),
     ]
-    base = raw.agg(count.alias("_rows"))
     return _unpivot_rows(
-        base,
+        one,
         [
             F.struct(
                 F.lit(name).alias("name"),

@@ -12,9 +12,10 @@ The jobs that write layers (``bronze_ingest``, ``silver_refresh``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import posixpath
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 
 from govlens import plans
 from govlens.operators import audit, clean, ingest_log, profile, reports, rollups, rules
@@ -30,20 +31,35 @@ from govlens.sources.tables import (
 
 
 class Layers:
-    """The layers of one refresh, built lazily from raw records."""
+    """The layers of one refresh, built lazily from raw records; a layer is
+    only planned when a query asks for it."""
 
     def __init__(self, raw: DataFrame, rule_set: RuleSet = DEFAULT_RULES, loaded_at=None):
         self.rules = rule_set
         self.raw = raw
-        self.silver = clean.silver_columns(raw, loaded_at)
-        self.detail = rules.column_governance_detail(self.silver, rule_set)
-        self.profile = profile.table_profile(self.silver)
-        self.summary = rollups.table_governance_summary(self.detail, self.profile, rule_set)
+        self._loaded_at = loaded_at
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str) -> "Layers":
         return cls(read_raw(spark, tables_dir))
 
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return clean.silver_columns(self.raw, self._loaded_at)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return rules.column_governance_detail(self.silver, self.rules)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return profile.table_profile(self.silver)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return rollups.table_governance_summary(self.detail, self.profile, self.rules)
+
     def schema_summary(self) -> DataFrame:
         return rollups.database_governance_summary(self.summary)
 

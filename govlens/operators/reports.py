@@ -383,10 +383,11 @@ def duplicate_column_names(detail: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ silver
 
 
-def approx_catalog_shape(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_catalog_shape(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimates of distinct keys, ids, table names and stewards.
     One mergeable sketch per measure, so the cost does not grow with the
-    number of distinct values."""
+    number of distinct values. The default relative standard error of 2%
+    keeps each estimate within 10% of the exact count with near certainty."""
     return silver.agg(
         *[
             F.approx_count_distinct(c, rsd).cast("double").alias(a)

@@ -380,6 +380,24 @@ def duplicate_column_names(detail: DataFrame) -> DataFrame:
     )
 
 
+def steward_workload(detail: DataFrame) -> DataFrame:
+    """Per data steward: the column records and logical tables they own and
+    the open violations among those records (unclassified personal data and
+    missing certification), for assigning fixes. Records without a steward
+    are the ``unowned`` finding and are left out."""
+    owned = detail.where(F.col("data_steward").isNotNull())
+    return owned.groupBy("data_steward").agg(
+        F.count(F.lit(1)).alias("columns"),
+        F.count_distinct("logical_table_key").alias("logical_tables"),
+        F.count_if(F.col("pii_non_compliant")).alias("pii_non_compliant"),
+        F.count_if(F.col("uncertified")).alias("uncertified"),
+        (half_up_div(
+            F.sum(F.round(F.col("row_completeness_pct") * F.lit(6) / F.lit(100)).cast("bigint")) * F.lit(10000),
+            F.count(F.lit(1)) * F.lit(6),
+        ).cast("double") / F.lit(100.0)).alias("mean_completeness_pct"),
+    )
+
+
 # ------------------------------------------------------------------ silver
 
 
@@ -586,6 +604,16 @@ FROM {_D} WHERE column_name IS NOT NULL
 GROUP BY logical_table_key, column_name HAVING count(*) > 1
 """
 
+STEWARD_WORKLOAD_SQL = f"""
+SELECT data_steward, CAST(count(*) AS BIGINT) AS columns,
+       CAST(count(DISTINCT logical_table_key) AS BIGINT) AS logical_tables,
+       CAST(count(*) FILTER (WHERE pii_non_compliant) AS BIGINT) AS pii_non_compliant,
+       CAST(count(*) FILTER (WHERE uncertified) AS BIGINT) AS uncertified,
+       CAST((20000 * sum(CAST(round(row_completeness_pct * 6 / 100) AS BIGINT)) + 6 * count(*)) // (12 * count(*)) AS DOUBLE) / 100
+           AS mean_completeness_pct
+FROM {_D} WHERE data_steward IS NOT NULL GROUP BY data_steward
+"""
+
 KEY_CARDINALITY_SQL = f"""
 WITH per_id AS (SELECT table_id, count(DISTINCT column_id) AS cols FROM {_V} GROUP BY table_id)
 SELECT CAST(count(*) AS BIGINT) AS ids, CAST(max(cols) AS BIGINT) AS max_columns_per_id,

@@ -252,6 +252,10 @@ def duplicate_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_column_names(Layers.of(spark, tables_dir).detail)
 
 
+def steward_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.steward_workload(Layers.of(spark, tables_dir).detail)
+
+
 def catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.catalog_shape(Layers.of(spark, tables_dir).summary)
 

@@ -56,6 +56,7 @@ CASES = {
     "tier1_integrity": (q.tier1_integrity, audit.TIER1_INTEGRITY_SQL, False),
     "missing_rate_regression": (q.missing_rate_regression, audit.MISSING_RATE_REGRESSION_SQL, False),
     "rules_by_layer": (q.rules_by_layer, audit.RULES_BY_LAYER_SQL, False),
+    "steward_workload": (q.steward_workload, reports.STEWARD_WORKLOAD_SQL, False),
 }
 
 SCALES = ("sf0.001", "odd")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from govlens.sources import landing as landing_src
-from govlens.sources.store import TableStore
+from govlens.sources.store import TableStore, ensure_checkpoint_dir
 from govlens.sources.tables import INGESTION_LOG_SCHEMA, RAW_COLUMNS
 
 RAW_TABLE = "raw_metadata"
@@ -41,6 +41,7 @@ def bronze_ingest(landing: DataFrame, store: TableStore, run_time: dt.datetime |
     more. Returns this run's log rows.
     """
     run_time = run_time or utc_now()
+    ensure_checkpoint_dir(landing.sparkSession)
     decoded = landing_src.decode_landing(landing).checkpoint(eager=True)
     raw = landing_src.records_of(decoded).select(*RAW_COLUMNS)
     store.overwrite(raw, RAW_TABLE)

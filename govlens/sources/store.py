@@ -30,6 +30,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder: keep the one the session
+    names; only when none is set, use a folder under the shared root."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/govlens_checkpoints")
+
+
 def run_key(value: str) -> str:
     """A folder-safe, order-preserving key for a run or batch label."""
     return "r" + re.sub(r"[^0-9A-Za-z]", "", str(value))

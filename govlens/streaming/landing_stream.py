@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from govlens.plans.bronze import LOG_TABLE, log_rows, utc_now
 from govlens.sources import landing as landing_src
-from govlens.sources.store import TableStore
+from govlens.sources.store import TableStore, ensure_checkpoint_dir
 from govlens.sources.tables import INGESTION_LOG_SCHEMA
 
 STREAM_RAW_TABLE = "raw_metadata_stream"
@@ -68,6 +68,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     """Decode one micro-batch of landing files and write its records and log rows."""
     label = batch_label(batch_id)
     committed_at = utc_now()
+    ensure_checkpoint_dir(batch.sparkSession)
     decoded = landing_src.decode_landing(batch).checkpoint(eager=True)
     store.write_run(landing_src.records_of(decoded), STREAM_RAW_TABLE, label)
     store.write_run(log_rows(landing_src.checks_of(decoded), committed_at), LOG_TABLE, label)

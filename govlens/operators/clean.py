@@ -178,13 +178,15 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     ).where(F.col("_extra") > 0)
 
     # Expand each distinct dropped row to its number of copies: first into
-    # chunks (spread across tasks), then each chunk into at most COPY_CHUNK rows.
+    # chunks, spread over tasks by the row's own hash and the chunk number (so
+    # neither a hot id pair nor a hot row lands in one task), then each chunk
+    # into at most COPY_CHUNK rows.
     chunks = dropped.select(
         "*",
         F.explode(F.sequence(F.lit(0), F.call_function("div", F.col("_extra") - 1, F.lit(COPY_CHUNK)))).alias(
             "_chunk"
         ),
-    ).repartition(F.col("kept_table_id"), F.col("kept_column_id"), F.col("_chunk"))
+    ).repartition(F.xxhash64(*RAW_COLUMNS), F.col("_chunk"))
     in_chunk = F.least(F.lit(COPY_CHUNK), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
     duplicates = chunks.select(
         *RAW_COLUMNS,

@@ -140,7 +140,7 @@ def silver_columns(raw: DataFrame, loaded_at=None) -> DataFrame:
     return clean_records(dedupe_records(raw), loaded_at)
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
+def rejected_records(raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Every raw row the cleaning step drops, once per occurrence, with a reason.
 
     ``reason`` is 'null_id' for rows without column_id or table_id, otherwise
@@ -150,7 +150,8 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     Identical rows are first counted (a partial aggregate, so a row repeated a
     third of the data costs one row per task), compared with the kept record,
     and then re-expanded to one output row per dropped copy in bounded chunks
-    spread across tasks.
+    spread across tasks. ``kept`` may pass in the already computed
+    ``dedupe_records(raw)`` rows.
     """
     null_ids = raw.where(F.col("column_id").isNull() | F.col("table_id").isNull()).select(
         *RAW_COLUMNS,
@@ -161,7 +162,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
     copies = has_ids(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     copies = copies.withColumns({_TK: F.trim("table_id"), _CK: F.trim("column_id")})
-    kept = dedupe_records(raw).select(
+    kept = (dedupe_records(raw) if kept is None else kept).select(
         F.trim("table_id").alias(_TK),
         F.trim("column_id").alias(_CK),
         F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(RAW_COLUMNS)]).alias(_BEST),

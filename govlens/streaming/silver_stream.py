@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from govlens.operators.clean import clean_records, has_ids
 from govlens.sources.store import TableStore
 from govlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
-from govlens.streaming.landing_stream import batch_label
+from govlens.streaming.landing_stream import MAX_FILE_AGE, batch_label
 
 CHANGES_TABLE = "silver_changes"
 _TK, _CK, _BEST = "_trimmed_table_id", "_trimmed_column_id", "_best"
@@ -67,6 +67,7 @@ def start_silver_stream(
     raw = (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", int(files_per_batch))
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("latestFirst", "false")
         .parquet(raw_folder)
     )

@@ -256,6 +256,10 @@ def steward_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.steward_workload(Layers.of(spark, tables_dir).detail)
 
 
+def classification_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.classification_consistency(Layers.of(spark, tables_dir).detail)
+
+
 def catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.catalog_shape(Layers.of(spark, tables_dir).summary)
 

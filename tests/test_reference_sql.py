@@ -57,6 +57,7 @@ CASES = {
     "missing_rate_regression": (q.missing_rate_regression, audit.MISSING_RATE_REGRESSION_SQL, False),
     "rules_by_layer": (q.rules_by_layer, audit.RULES_BY_LAYER_SQL, False),
     "steward_workload": (q.steward_workload, reports.STEWARD_WORKLOAD_SQL, False),
+    "classification_consistency": (q.classification_consistency, reports.CLASSIFICATION_CONSISTENCY_SQL, False),
 }
 
 SCALES = ("sf0.001", "odd")

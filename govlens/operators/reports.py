@@ -299,12 +299,12 @@ def exec_summary(summary: DataFrame, detail: DataFrame) -> DataFrame:
     """The KPI row: tables, columns, completeness, certified and owned shares
     and unlabelled personal-data columns."""
     n = F.count(F.lit(1))
-    tables = summary.agg(F.count(F.lit(1)).alias("t"))
-    completeness = summary.agg(mean_score_tenths().alias("c"))
+    # Both table-level figures come from one subquery over the summary.
+    tables = summary.agg(F.struct(F.count(F.lit(1)).alias("t"), mean_score_tenths().alias("c"))).scalar()
     return detail.agg(
-        tables.scalar().alias("total_tables"),
+        tables["t"].alias("total_tables"),
         n.alias("total_columns"),
-        completeness.scalar().alias("completeness_pct"),
+        tables["c"].alias("completeness_pct"),
         half_up_pct(F.count_if(~F.col("uncertified")), n, 1).alias("certified_pct"),
         half_up_pct(F.count_if(~F.col("unowned")), n, 1).alias("owned_pct"),
         F.count_if(F.col("pii_non_compliant")).alias("unlabeled_pii"),

@@ -89,42 +89,52 @@ def _rules(spark: SparkSession, tables_dir: str) -> RuleSet:
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw record per trimmed id pair, raw values untouched."""
     return clean.dedupe_records(read_raw(spark, tables_dir))
 
 
 def silver_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned, deduplicated Silver records with their logical table key."""
     return Layers.of(spark, tables_dir).silver
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row cleaning drops, with the reason and the kept record's ids."""
     return clean.rejected_records(read_raw(spark, tables_dir))
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Silver profile per logical table, with structural compliance."""
     return Layers.of(spark, tables_dir).profile
 
 
 def standard_column_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog's standard table width and how many tables have it."""
     return profile.standard_width(profile.profile_attributes(Layers.of(spark, tables_dir).silver))
 
 
 def structural_noncompliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables whose width differs from the standard, largest gap first."""
     return profile.structural_noncompliance(Layers.of(spark, tables_dir).profile)
 
 
 def key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether table_id identifies a table or a single column."""
     return reports.key_cardinality(Layers.of(spark, tables_dir).silver)
 
 
 def shared_column_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column ids registered more than once within one logical table."""
     return reports.shared_column_ids(Layers.of(spark, tables_dir).silver)
 
 
 def logical_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical table keys produced by more than one name path."""
     return reports.logical_key_collisions(Layers.of(spark, tables_dir).silver)
 
 
 def approx_catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct tables, column ids, table names and stewards."""
     return reports.approx_catalog_shape(Layers.of(spark, tables_dir).silver)
 
 
@@ -132,10 +142,12 @@ def approx_catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_governance_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver record scored and flagged."""
     return Layers.of(spark, tables_dir).detail
 
 
 def row_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each Silver record's completeness over the rule set's scored fields."""
     fields = _rules(spark, tables_dir).tier2_fields
     silver = Layers.of(spark, tables_dir).silver
     return rules.row_completeness(silver, fields).select(
@@ -144,22 +156,27 @@ def row_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_certification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column detail with missing certifications shown as Uncertified."""
     return rules.default_certification(Layers.of(spark, tables_dir).detail)
 
 
 def table_governance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The official per-logical-table summary."""
     return Layers.of(spark, tables_dir).summary
 
 
 def database_governance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schema-level rollup of the table summary."""
     return Layers.of(spark, tables_dir).schema_summary()
 
 
 def table_id_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy rollup by source table_id."""
     return Layers.of(spark, tables_dir).table_id_summary()
 
 
 def grain_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table counts, mean score and tier shares at both grains."""
     layers = Layers.of(spark, tables_dir)
     return reports.grain_comparison(layers.table_id_summary(), layers.summary)
 
@@ -168,103 +185,128 @@ def grain_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compliance_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables with any governance violation."""
     return reports.compliance_risk(Layers.of(spark, tables_dir).summary)
 
 
 def unknown_database_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables and records with no database recorded."""
     return reports.unknown_database_report(Layers.of(spark, tables_dir).summary)
 
 
 def column_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-level findings with what, why and fix texts."""
     return reports.column_findings(Layers.of(spark, tables_dir).detail)
 
 
 def table_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table-level findings with affected columns and what, why and fix texts."""
     return reports.table_findings(Layers.of(spark, tables_dir).summary)
 
 
 def tier_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier counts under candidate maturity thresholds."""
     return reports.tier_sensitivity(Layers.of(spark, tables_dir).summary)
 
 
 def completeness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of table scores."""
     return reports.completeness_quantiles(Layers.of(spark, tables_dir).summary)
 
 
 def column_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All column records of one logical table."""
     return reports.column_drilldown(Layers.of(spark, tables_dir).detail)
 
 
 def tables_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logical table carrying one table name."""
     return reports.tables_by_name(Layers.of(spark, tables_dir).summary)
 
 
 def table_name_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables aggregated by table name."""
     return reports.table_name_rollup(Layers.of(spark, tables_dir).summary)
 
 
 def completeness_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worst-scoring logical tables first."""
     return reports.completeness_by_table(Layers.of(spark, tables_dir).summary)
 
 
 def low_maturity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many logical tables are in the Low tier."""
     return reports.low_maturity_count(Layers.of(spark, tables_dir).summary)
 
 
 def avg_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unweighted mean of table scores."""
     return reports.avg_completeness(Layers.of(spark, tables_dir).summary)
 
 
 def pii_non_compliant_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records hold personal data without a classification."""
     return reports.pii_non_compliant_count(Layers.of(spark, tables_dir).detail)
 
 
 def maturity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables per maturity tier."""
     return reports.maturity_distribution(Layers.of(spark, tables_dir).summary)
 
 
 def maturity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of logical tables per maturity tier."""
     return reports.maturity_share(Layers.of(spark, tables_dir).summary)
 
 
 def widest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logical table with the most column records."""
     return reports.widest_table(Layers.of(spark, tables_dir).summary)
 
 
 def pct_owned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of column records with a data steward."""
     return reports.pct_owned(Layers.of(spark, tables_dir).detail)
 
 
 def pct_certified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of column records with a certification level."""
     return reports.pct_certified(Layers.of(spark, tables_dir).detail)
 
 
 def exec_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's KPI row."""
     layers = Layers.of(spark, tables_dir)
     return reports.exec_summary(layers.summary, layers.detail)
 
 
 def full_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logical tables with a steward on every column, and the rest."""
     return reports.full_ownership(Layers.of(spark, tables_dir).summary)
 
 
 def duplicate_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names registered more than once within a logical table."""
     return reports.duplicate_column_names(Layers.of(spark, tables_dir).detail)
 
 
 def steward_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, tables and open violations per data steward."""
     return reports.steward_workload(Layers.of(spark, tables_dir).detail)
 
 
 def classification_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names classified differently within one schema."""
     return reports.classification_consistency(Layers.of(spark, tables_dir).detail)
 
 
 def catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables, columns, distinct names and table widths."""
     return reports.catalog_shape(Layers.of(spark, tables_dir).summary)
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first raw records in a repeatable order."""
     return reports.preview(read_raw(spark, tables_dir))
 
 
@@ -272,35 +314,43 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flag and count values cleaning cannot parse."""
     return audit.cast_failures(read_raw(spark, tables_dir))
 
 
 def label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned labels and the raw spellings that collapse into them."""
     return audit.label_values(read_raw(spark, tables_dir))
 
 
 def tier1_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing structural fields in Silver records."""
     return audit.tier1_integrity(Layers.of(spark, tables_dir).silver, _rules(spark, tables_dir))
 
 
 def missing_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed missing rates of scored fields against their baselines."""
     return audit.missing_rate_regression(Layers.of(spark, tables_dir).silver, _rules(spark, tables_dir))
 
 
 def rules_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four governance rules on raw and on Silver records."""
     layers = Layers.of(spark, tables_dir)
     return audit.rules_by_layer(layers.raw, layers.silver)
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest logged Bronze count against the Silver row count."""
     return audit.reconcile_layers(read_ingestion_log(spark, tables_dir), Layers.of(spark, tables_dir).silver)
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of every layer of one refresh."""
     return audit.layer_row_counts(Layers.of(spark, tables_dir).as_dict())
 
 
 def gold_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals that must agree across the layers."""
     return audit.gold_consistency_check(Layers.of(spark, tables_dir).as_dict())
 
 
@@ -308,14 +358,17 @@ def gold_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingestion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingestion log, newest run first."""
     return ingest_log.ingestion_history(read_ingestion_log(spark, tables_dir))
 
 
 def latest_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and records of the newest ingest run."""
     return ingest_log.latest_ingestion(read_ingestion_log(spark, tables_dir))
 
 
 def ingestion_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest history per source file."""
     return ingest_log.ingestion_by_file(read_ingestion_log(spark, tables_dir))
 
 
@@ -323,14 +376,17 @@ def ingestion_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing file with its size and modification time."""
     return landing.landing_manifest(read_landing_files(spark, tables_dir))
 
 
 def workbook_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landing file is a workbook with the raw columns once each."""
     return landing.workbook_header_check(read_landing_files(spark, tables_dir))
 
 
 def xlsx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records decoded from the accepted landing workbooks."""
     return landing.xlsx_ingest(read_landing_files(spark, tables_dir))
 
 

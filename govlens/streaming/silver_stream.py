@@ -84,6 +84,8 @@ def start_silver_stream(
 def current_silver(store: TableStore) -> DataFrame:
     """The Silver table as of the last committed batch: per pair the latest
     change, cleaned, with the time its record last changed."""
+    if not store.exists(CHANGES_TABLE):
+        return clean_records(store.spark.createDataFrame([], RAW_SCHEMA), None).where(F.lit(False))
     changes = store.read_runs(CHANGES_TABLE)
     latest = changes.groupBy(_TK, _CK).agg(
         F.max_by(F.struct(*RAW_COLUMNS, "_silver_loaded_at"), F.col("_batch_id")).alias("_row")

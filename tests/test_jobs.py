@@ -116,3 +116,13 @@ def test_refresh_all_is_safe_to_rerun(spark, scratch, data_root):
     assert snapshot(store) == tables and read_log(store).count() == log_rows
     plans.refresh_all(spark, folder, store, T2)  # the next day
     assert snapshot(store) == tables and read_log(store).count() == log_rows + 2
+
+
+def test_jobs_return_what_the_queries_compute(spark, data_root):
+    from govlens import queries as q
+
+    folder = os.path.join(data_root, "sf0.001")
+    assert sorted(map(str, spark_rows(q.gold_refresh(spark, folder)))) == sorted(
+        map(str, spark_rows(q.database_governance_summary(spark, folder)))
+    )
+    assert spark_rows(q.silver_refresh(spark, folder)) == spark_rows(q.reconcile_layers(spark, folder))

@@ -337,11 +337,12 @@ RULES_BY_LAYER_SQL = (
 )
 
 RECONCILE_LAYERS_SQL = f"""
-SELECT b.record_count AS bronze_count, s.silver_count,
-       b.record_count - s.silver_count AS dropped,
-       (b.record_count - s.silver_count) = 0 AS counts_match
-FROM (SELECT CAST(count(*) AS BIGINT) AS silver_count FROM ({SILVER_COLUMNS_SQL}) silver) s
-LEFT JOIN ({LATEST_INGESTION_SQL}) b ON true
+WITH latest AS ({LATEST_INGESTION_SQL}),
+silver AS (SELECT CAST(count(*) AS BIGINT) AS silver_count FROM ({SILVER_COLUMNS_SQL}) s)
+SELECT (SELECT record_count FROM latest) AS bronze_count, silver_count,
+       (SELECT record_count FROM latest) - silver_count AS dropped,
+       ((SELECT record_count FROM latest) - silver_count) = 0 AS counts_match
+FROM silver
 """
 
 _COUNT_PARTS = (

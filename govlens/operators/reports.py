@@ -401,15 +401,16 @@ def steward_workload(detail: DataFrame) -> DataFrame:
 def classification_consistency(detail: DataFrame) -> DataFrame:
     """Column names whose records within one schema (system, database and
     schema name, NULLs grouping together) carry more than one security
-    classification, with the labels seen and how many records lack one.
-    Names compare exactly; records without a name are left out. The label
-    list holds each distinct label once, so it stays small however many
-    records share a name."""
+    classification: how many labels, the smallest and largest of them, and
+    how many records lack one. Names compare exactly; records without a name
+    are left out. Every measure is a fixed-size aggregate, so a name shared by
+    very many records never gathers them in one place."""
     named = detail.where(F.col("column_name").isNotNull())
     groups = named.groupBy("system_name", "database_name", "schema_name", "column_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("security_classification").alias("classifications"),
-        F.array_sort(F.collect_set("security_classification")).alias("labels"),
+        F.min("security_classification").alias("first_label"),
+        F.max("security_classification").alias("last_label"),
         F.count_if(F.col("security_classification").isNull()).alias("unclassified"),
     )
     return groups.where(F.col("classifications") > 1)
@@ -634,7 +635,7 @@ FROM {_D} WHERE data_steward IS NOT NULL GROUP BY data_steward
 CLASSIFICATION_CONSISTENCY_SQL = f"""
 SELECT system_name, database_name, schema_name, column_name, CAST(count(*) AS BIGINT) AS records,
        CAST(count(DISTINCT security_classification) AS BIGINT) AS classifications,
-       list_sort(list_distinct(list(security_classification))) AS labels,
+       min(security_classification) AS first_label, max(security_classification) AS last_label,
        CAST(count(*) FILTER (WHERE security_classification IS NULL) AS BIGINT) AS unclassified
 FROM {_D} WHERE column_name IS NOT NULL
 GROUP BY system_name, database_name, schema_name, column_name

@@ -126,3 +126,20 @@ def test_jobs_return_what_the_queries_compute(spark, data_root):
         map(str, spark_rows(q.database_governance_summary(spark, folder)))
     )
     assert spark_rows(q.silver_refresh(spark, folder)) == spark_rows(q.reconcile_layers(spark, folder))
+
+
+def test_refresh_restarted_after_a_stop_matches_a_clean_run(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    write_folder(folder, FILES)
+    clean_store = TableStore(spark, os.path.join(scratch, "clean"))
+    plans.refresh_all(spark, folder, clean_store, T1)
+
+    store = TableStore(spark, os.path.join(scratch, "stopped"))
+    # The first attempt stops after Silver: Gold was never written.
+    from govlens.sources.landing import read_landing_folder
+
+    plans.bronze_ingest(read_landing_folder(spark, folder), store, T1)
+    plans.silver_refresh(store.read(RAW_TABLE), read_log(store), store, T1)
+    plans.refresh_all(spark, folder, store, T1)
+    assert snapshot(store) == snapshot(clean_store)
+    assert sorted(map(str, spark_rows(read_log(store)))) == sorted(map(str, spark_rows(read_log(clean_store))))

@@ -6,6 +6,7 @@ All workbooks and records here are made up for the tests.
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -77,3 +78,32 @@ def test_silver_stream_keeps_the_chosen_record_across_batches(spark, scratch):
     assert got == want
     assert stamps[1]["C1"] > stamps[0]["C1"]
     assert stamps[2]["C2"] == stamps[1]["C2"] == stamps[0]["C2"]
+
+
+def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, scratch, monkeypatch):
+    from govlens.streaming import landing_stream
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    progress = os.path.join(scratch, "progress")
+    now = time.time()
+    for i in range(3):
+        put(folder, f"export_{i}.xlsx", catalog_book(RECORDS[: i + 1]), now - 100 + i)
+
+    real = landing_stream.ingest_batch
+
+    def fails_after_writing(batch, batch_id, store_):
+        real(batch, batch_id, store_)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    monkeypatch.setattr(landing_stream, "ingest_batch", fails_after_writing)
+    with pytest.raises(Exception):
+        start_landing_ingest(spark, folder, store, progress, files_per_batch=1).awaitTermination()
+    monkeypatch.setattr(landing_stream, "ingest_batch", real)
+    start_landing_ingest(spark, folder, store, progress, files_per_batch=1).awaitTermination()
+
+    counts = {r["source_file"].split("/")[-1]: r["count"] for r in streamed_records(store).groupBy("source_file").count().collect()}
+    assert counts == {"export_0.xlsx": 1, "export_1.xlsx": 2, "export_2.xlsx": 3}
+    assert streamed_log(store).count() == 3

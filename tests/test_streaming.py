@@ -107,3 +107,33 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark,
     counts = {r["source_file"].split("/")[-1]: r["count"] for r in streamed_records(store).groupBy("source_file").count().collect()}
     assert counts == {"export_0.xlsx": 1, "export_1.xlsx": 2, "export_2.xlsx": 3}
     assert streamed_log(store).count() == 3
+
+
+def test_silver_stream_replays_a_failed_batch(spark, scratch, monkeypatch):
+    from govlens.streaming import silver_stream
+
+    folder = os.path.join(scratch, "raw")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    progress = os.path.join(scratch, "progress")
+    rows = [{"column_id": f"C{i}", "table_id": "T1", "column_desc": f"d{i}"} for i in range(4)]
+    raw_df(spark, rows[:2]).coalesce(1).write.mode("append").parquet(folder)
+    raw_df(spark, rows[2:] + [{"column_id": "C0 ", "table_id": "T1", "column_desc": "a"}]).coalesce(1).write.mode(
+        "append"
+    ).parquet(folder)
+
+    real = silver_stream.write_changes
+
+    def fails_after_writing(batch, batch_id, store_):
+        real(batch, batch_id, store_)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    monkeypatch.setattr(silver_stream, "write_changes", fails_after_writing)
+    with pytest.raises(Exception):
+        start_silver_stream(spark, folder, store, progress).awaitTermination()
+    monkeypatch.setattr(silver_stream, "write_changes", real)
+    start_silver_stream(spark, folder, store, progress).awaitTermination()
+
+    everything = raw_df(spark, rows + [{"column_id": "C0 ", "table_id": "T1", "column_desc": "a"}])
+    want = sorted(map(str, spark_rows(clean.silver_columns(everything).drop("_silver_loaded_at"))))
+    assert sorted(map(str, spark_rows(current_silver(store).drop("_silver_loaded_at")))) == want

@@ -15,8 +15,8 @@ LOG_TABLE = "ingestion_log"
 
 
 def utc_now() -> dt.datetime:
-    """The current time in UTC to the microsecond, without a zone."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time as an instant in UTC, to the microsecond."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def log_rows(checks: DataFrame, run_time: dt.datetime) -> DataFrame:

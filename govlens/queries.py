@@ -18,6 +18,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from govlens import plans
+from govlens.plans.bronze import RAW_TABLE
+from govlens.plans.gold import DETAIL_TABLE, SUMMARY_TABLE
+from govlens.plans.silver import PROFILE_TABLE, SILVER_TABLE
 from govlens.operators import audit, clean, ingest_log, profile, reports, rollups, rules
 from govlens.policy import DEFAULT_RULES, RuleSet
 from govlens.sources import landing
@@ -43,6 +46,17 @@ class Layers:
     def of(cls, spark: SparkSession, tables_dir: str) -> "Layers":
         return cls(read_raw(spark, tables_dir))
 
+    @classmethod
+    def from_store(cls, store: TableStore, rule_set: RuleSet = DEFAULT_RULES) -> "Layers":
+        """The layers a refresh stored, read back instead of recomputed, so
+        reports on a large catalog read the Gold tables only."""
+        layers = cls(store.read(RAW_TABLE), rule_set)
+        layers.silver = store.read(SILVER_TABLE)
+        layers.detail = store.read(DETAIL_TABLE)
+        layers.profile = store.read(PROFILE_TABLE)
+        layers.summary = store.read(SUMMARY_TABLE)
+        return layers
+
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -143,3 +143,20 @@ def test_refresh_restarted_after_a_stop_matches_a_clean_run(spark, scratch):
     plans.refresh_all(spark, folder, store, T1)
     assert snapshot(store) == snapshot(clean_store)
     assert sorted(map(str, spark_rows(read_log(store)))) == sorted(map(str, spark_rows(read_log(clean_store))))
+
+
+def test_reports_from_the_stored_layers_equal_those_from_raw(spark, scratch, landing_df):
+    from govlens.operators import reports
+    from govlens.queries import Layers
+
+    store = TableStore(spark, scratch)
+    plans.bronze_ingest(landing_df, store, T1)
+    plans.silver_refresh(store.read(RAW_TABLE), read_log(store), store, T1)
+    plans.gold_refresh(store)
+    stored = Layers.from_store(store)
+    fresh = Layers(store.read(RAW_TABLE))
+    for report in (reports.exec_summary, reports.grain_comparison):
+        args_stored = (stored.summary, stored.detail) if report is reports.exec_summary else (stored.table_id_summary(), stored.summary)
+        args_fresh = (fresh.summary, fresh.detail) if report is reports.exec_summary else (fresh.table_id_summary(), fresh.summary)
+        assert spark_rows(report(*args_stored)) == spark_rows(report(*args_fresh))
+    assert sorted(map(str, spark_rows(stored.schema_summary()))) == sorted(map(str, spark_rows(fresh.schema_summary())))

@@ -62,15 +62,16 @@ def source_targets(
     reached_first = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     before = reached_first.rowsBetween(Window.unboundedPreceding, -1)
     onward = reached_first.rowsBetween(0, Window.unboundedFollowing)
-    # What a unit of weight gets if just the sources before this one are at
-    # their limit; the true level is the first that the source's limit covers.
+    # What a unit of weight gets if just the sources before this one are at their
+    # limit. It rises up to the first source whose own limit covers it, and that
+    # is the true level; after that it falls.
     level = (F.col("total") - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(onward)
     return (
         totals.withColumn("weight", weight)
         .withColumn("limit", F.col("source_size") * F.lit(most_copies))
         .withColumn("total", F.sum("source_size").over(everything) * F.lit(share))
         .withColumn("level", level)
-        .withColumn("level", F.min(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.col("level"))).over(everything))
+        .withColumn("level", F.max(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.col("level"))).over(everything))
         .select(
             "source",
             "source_size",

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlens.llm.pieces import PieceEncoder
+from govlens.llm.pieces import piece_encoder
 from govlens.llm.shared import text_of, tokenizer_path
 from govlens.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer, end_id)
+        encoder = piece_encoder(tokenizer, end_id)
         packer = SequencePacker(size, TaskContext.get().partitionId() << 40)
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -19,8 +20,8 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Pieces remembered before the memory is cleared.
-KNOWN_PIECES = 300_000
+#: Pieces remembered in each of two generations.
+KNOWN_PIECES = 500_000
 
 
 class PieceEncoder:
@@ -34,16 +35,28 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        known = self.known
         for text in texts:
             pieces = _PIECE.findall(text)
-            missing = list({p for p in pieces if p not in known})
+            missing = set(pieces).difference(self.known)
             if missing:
-                if len(known) > KNOWN_PIECES:
-                    known.clear()
-                    missing = list(set(pieces))
-                encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-                known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, encoded))
-            yield b"".join([known[p] for p in pieces]) + self.end
+                self._learn(missing)
+            yield b"".join(map(self.known.__getitem__, pieces)) + self.end
+            if len(self.known) > KNOWN_PIECES:
+                # Pieces still in use come back from the older generation.
+                self.known, self.older = {}, self.known
+
+    def _learn(self, missing: set[str]) -> None:
+        recalled = {p: self.older[p] for p in missing if p in self.older}
+        self.known.update(recalled)
+        new = list(missing.difference(recalled))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(path: str, end_id: int) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return PieceEncoder(path, end_id)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from govlens.llm.pieces import PieceEncoder
+from govlens.llm.pieces import piece_encoder
 from govlens.llm.shared import text_of, tokenizer_path
 from govlens.sources.store import shared_root
 from govlens.sources.tables import read_table
@@ -109,7 +109,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFr
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer, end_id)
+        encoder = piece_encoder(tokenizer, end_id)
         first = TaskContext.get().partitionId() << 32
         made, doc_ids, parts, held = 0, [], [], 0
 

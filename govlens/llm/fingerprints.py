@@ -27,9 +27,8 @@ TERM_WORDS = 5
 RADIUS, BLOCKS = 3, 6
 
 
-def _terms(text: Column) -> Column:
-    """Hashes of a text's runs of five words; of the whole text if it is shorter."""
-    words = F.split(text, r"\s+")
+def _terms(words: str) -> Column:
+    """Hashes of the runs of five words in an array; of all words if it is shorter."""
     last = F.greatest(F.size(words) - F.lit(TERM_WORDS - 1), F.lit(1))
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, F.lit(TERM_WORDS))))
 
@@ -42,8 +41,13 @@ def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
     """``keys`` and ``bits``, the fingerprint of each whole text as a 64-bit
     number. ``keys`` identify a row; rows that repeat them count as one text. A
     null text is empty; all empty texts have one fingerprint."""
-    votes = docs.select(*keys, F.explode(_terms(text_of(text))).alias("_term")).groupBy(*keys).agg(
-        F.count("*").alias("_all"), *[F.sum(_bit(F.col("_term"), i)).alias(f"_{i}") for i in range(BITS)]
+    # The outer explode yields the words once; without it each term would split
+    # the text again.
+    words = docs.select(*keys, F.explode(F.array(F.split(text_of(text), r"\s+"))).alias("_words"))
+    votes = (
+        words.select(*keys, F.explode(_terms("_words")).alias("_term"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_all"), *[F.sum(_bit(F.col("_term"), i)).alias(f"_{i}") for i in range(BITS)])
     )
     bits = F.lit(0).cast("long")
     for i in range(BITS):
@@ -89,3 +93,11 @@ def within_radius(queries: DataFrame, all_bits: DataFrame, radius: int = RADIUS,
     left, right = tables(queries, "bits"), tables(all_bits, "near")
     near = (left["table"] == right["table"]) & (left["key"] == right["key"]) & (F.bit_count(differ) <= radius)
     return left.join(right, near & (left["table"] == first)).select("bits", "near")
+
+
+def near_counts(documents: DataFrame, is_query: Column, radius: int = RADIUS) -> DataFrame:
+    """For the fingerprint of every query row of ``documents`` (column ``bits``),
+    the number of rows within ``radius`` of it, itself included: bits, n_near."""
+    rows = documents.groupBy(F.col("bits").alias("near")).agg(F.count("*").alias("rows"))
+    found = within_radius(documents.where(is_query), documents, radius)
+    return found.join(rows, "near").groupBy("bits").agg(F.sum("rows").alias("n_near"))

@@ -2,15 +2,15 @@
 
 The model reads a document letter by letter: its words in bytes, each followed by
 a space, and an end. So it gives words it has never seen a fair probability. Runs
-of up to six bytes are counted over all training text. A state stands for the
-bytes just read, as many of them (up to five) as are common enough. Where a state
+of up to seven bytes are counted over all training text. A state stands for the
+bytes just read, as many of them (up to six) as are common enough. Where a state
 has not seen the next byte, its failure arc leads to the state with one byte less,
 at a cost (Witten-Bell smoothing).
 
 States are those contexts that make up at least CONTEXT_SHARE of the text, so
 their number is bounded whatever its size, and every task can hold the automaton.
 Arcs are laid out as a table, failure arcs resolved. Texts are cut into stretches
-that run through it side by side, each in one pass from left to right; the five
+that run through it side by side, each in one pass from left to right; the six
 bytes before a stretch bring it to the state that the whole text would be in.
 """
 
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from govlens.llm.shared import cut_lineage, fold, text_of
 from govlens.sources.tables import read_table
 
-ORDER = 6
+ORDER = 7
 #: Contexts rarer than this share of all bytes have no state.
-CONTEXT_SHARE = 3e-5
+CONTEXT_SHARE = 1e-5
 #: Words at least this common are looked up inside the tasks; the rest are joined.
 WORD_SHARE = 1e-5
 #: Bytes handled at a time, and those of a stretch.
@@ -49,7 +49,7 @@ def _stream(tokens: list[bytes]) -> bytes:
 
 
 def _windows(data: np.ndarray) -> np.ndarray:
-    """The run of ORDER bytes that ends at each place from the sixth on."""
+    """The run of ORDER bytes that ends at each place from the ORDER-th on."""
     out = np.zeros(len(data) - ORDER + 1, np.int64)
     for i in range(ORDER):
         out = (out << 8) | data[i : i + len(out)]

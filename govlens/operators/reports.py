@@ -62,7 +62,7 @@ DEFAULT_TABLE_NAME = "ledger_postings"
 
 
 def _check_kinds(kinds) -> tuple:
-    kinds = tuple(dict.fromkeys(kinds or FINDING_KINDS))
+    kinds = tuple(dict.fromkeys(FINDING_KINDS if kinds is None else kinds))
     unknown = [k for k in kinds if k not in FINDING_KINDS]
     if not kinds or unknown:
         raise ValueError(f"finding kinds must be a non-empty subset of {FINDING_KINDS}, got {kinds}")
@@ -203,7 +203,7 @@ def grain_comparison(table_id_summary: DataFrame, summary: DataFrame) -> DataFra
         return df.agg(
             F.lit(grain).alias("grain"),
             n.alias("tables"),
-            F.sum("total_columns").cast("bigint").alias("columns"),
+            F.coalesce(F.sum("total_columns"), F.lit(0)).cast("bigint").alias("columns"),
             mean_score_tenths().alias("avg_completeness_pct"),
             *[half_up_pct(F.count_if(F.col("maturity_tier") == t), n, 1).alias(f"{t.lower()}_pct") for t in TIERS],
         )

@@ -39,7 +39,7 @@ def row_completeness(df: DataFrame, fields=None) -> DataFrame:
 
     Only NULL counts as missing: score cleaned records, or '' counts as filled.
     """
-    fields = tuple(fields or DEFAULT_RULES.tier2_fields)
+    fields = tuple(DEFAULT_RULES.tier2_fields if fields is None else fields)
     if not fields:
         raise ValueError("row_completeness needs at least one field")
     if len(set(fields)) != len(fields):

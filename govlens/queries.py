@@ -13,6 +13,7 @@ The jobs that write layers (``bronze_ingest``, ``silver_refresh``,
 from __future__ import annotations
 
 import posixpath
+import zlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -411,7 +412,9 @@ def job_store(spark: SparkSession, tables_dir: str) -> TableStore:
     """The table store the jobs write for one table directory: a folder named
     after it under the session's shared folder, so a rerun replaces the
     tables of the previous run."""
-    name = posixpath.basename(tables_dir.rstrip("/")) or "tables"
+    path = tables_dir.rstrip("/")
+    # Folders of the same name in different places get stores of their own.
+    name = f"{posixpath.basename(path) or 'tables'}-{zlib.crc32(path.encode()):08x}"
     return TableStore.default(spark, f"govlens/{name}")
 
 

@@ -13,6 +13,8 @@ failure therefore replaces its own rows instead of adding them again.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +41,10 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def batch_label(batch_id: int) -> str:
-    return f"batch{batch_id:012d}"
+def batch_label(batch_id: int, progress: str) -> str:
+    """The label of a batch. Batch numbers start anew with each progress folder,
+    so the folder is part of it."""
+    return f"{zlib.crc32(progress.rstrip('/').encode()):08x}batch{batch_id:012d}"
 
 
 def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: int = 1, source_name=None) -> DataFrame:
@@ -64,14 +68,13 @@ def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: in
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore, progress: str = "") -> None:
     """Decode one micro-batch of landing files and write its records and log rows."""
-    label = batch_label(batch_id)
-    committed_at = utc_now()
+    label = batch_label(batch_id, progress)
     ensure_checkpoint_dir(batch.sparkSession)
     decoded = landing_src.decode_landing(batch).checkpoint(eager=True)
     store.write_run(landing_src.records_of(decoded), STREAM_RAW_TABLE, label)
-    store.write_run(log_rows(landing_src.checks_of(decoded), committed_at), LOG_TABLE, label)
+    store.write_run(log_rows(landing_src.checks_of(decoded), utc_now()), LOG_TABLE, label)
 
 
 def start_landing_ingest(
@@ -88,7 +91,7 @@ def start_landing_ingest(
     folder. Progress lives in ``checkpoint_location``."""
     writer = (
         landing_stream(spark, landing_folder, files_per_batch, source_name)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store))
+        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

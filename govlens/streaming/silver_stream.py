@@ -42,7 +42,7 @@ def best_records(raw_stream: DataFrame) -> DataFrame:
     )
 
 
-def write_changes(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+def write_changes(batch: DataFrame, batch_id: int, store: TableStore, progress: str = "") -> None:
     rows = batch.select(
         _TK,
         _CK,
@@ -50,7 +50,7 @@ def write_changes(batch: DataFrame, batch_id: int, store: TableStore) -> None:
         F.col(f"{_BEST}.arrived_at").alias("_silver_loaded_at"),
         F.lit(batch_id).cast("bigint").alias("_batch_id"),
     )
-    store.write_run(rows, CHANGES_TABLE, batch_label(batch_id))
+    store.write_run(rows, CHANGES_TABLE, batch_label(batch_id, progress))
 
 
 def start_silver_stream(
@@ -74,7 +74,7 @@ def start_silver_stream(
     writer = (
         best_records(raw)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_changes(df, bid, store))
+        .foreachBatch(lambda df, bid: write_changes(df, bid, store, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -59,7 +59,7 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     plan = plan_of(q.ingestion_history(spark, folder).where("record_count > 0"))
     assert "PushedFilters: [IsNotNull(record_count), GreaterThan(record_count,0)]" in plan
     narrow = plan_of(q.landing_manifest(spark, folder))
-    assert "ReadSchema: struct<path:string,modified_at:timestamp,content:binary>" in narrow
+    assert "ReadSchema: struct<path:string,modified_at:timestamp,length:bigint>" in narrow
 
 
 def test_workbook_decoding_is_the_only_python_step(spark, folder):

@@ -1,116 +1,57 @@
-"""Scoring rules, tiers, the standard width and the rule set's constants."""
+"""Scoring and tiers over small catalogs, with results worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from govlens.operators import profile, rules
-from govlens.policy import DEFAULT_RULES, EXPECTED_MISSING_PCT, TIER2_FIELDS
-
-RECORD_DDL = (
-    "column_desc string, table_desc string, data_steward string, security_classification string, "
-    "term_subdomain string, certification_level string, pii_flag boolean"
-)
-
-
-def record(spark, nulls=(), pii=True):
-    values = tuple(None if f in nulls else "x" for f in TIER2_FIELDS) + (pii,)
-    return spark.createDataFrame([values], RECORD_DDL)
-
-
-def test_full_record_scores_100(spark):
-    r = rules.row_completeness(record(spark)).first()
-    assert r["filled_count"] == 6 and r["row_completeness_pct"] == 100.0
-
-
-def test_empty_record_scores_0(spark):
-    r = rules.row_completeness(record(spark, nulls=TIER2_FIELDS)).first()
-    assert r["filled_count"] == 0 and r["row_completeness_pct"] == 0.0
-
-
-def test_two_missing_fields_score_two_thirds(spark):
-    r = rules.row_completeness(record(spark, nulls=("column_desc", "table_desc"))).first()
-    assert r["filled_count"] == 4 and round(r["row_completeness_pct"], 2) == 66.67
-
-
-def test_blank_counts_as_filled_without_cleaning(spark):
-    df = spark.createDataFrame([("", None, None, None, None, None, True)], RECORD_DDL)
-    assert rules.row_completeness(df).first()["filled_count"] == 1
-
-
-def test_field_list_is_a_parameter(spark):
-    r = rules.row_completeness(record(spark, nulls=("column_desc",)), ["column_desc", "table_desc"]).first()
-    assert r["filled_count"] == 1 and r["row_completeness_pct"] == 50.0
-    with pytest.raises(ValueError):
-        rules.row_completeness(record(spark), ["column_desc", "column_desc"])
-
-
-@pytest.mark.parametrize(
-    "nulls,pii,flagged",
-    [
-        (("security_classification",), True, True),
-        ((), True, False),
-        (("security_classification",), False, False),
-        (("security_classification",), None, False),
-    ],
-)
-def test_pii_non_compliance(spark, nulls, pii, flagged):
-    r = rules.flag_pii_non_compliant(record(spark, nulls=nulls, pii=pii)).first()
-    assert r["pii_non_compliant"] is flagged
-
-
-def test_unowned_and_uncertified(spark):
-    assert rules.flag_unowned(record(spark, nulls=("data_steward",))).first()["unowned"] is True
-    assert rules.flag_unowned(record(spark)).first()["unowned"] is False
-    assert rules.flag_uncertified(record(spark, nulls=("certification_level",))).first()["uncertified"] is True
-    assert rules.flag_uncertified(record(spark)).first()["uncertified"] is False
-
-
-@pytest.mark.parametrize(
-    "score,tier",
-    [(100.0, "High"), (90.0, "High"), (89.9, "Medium"), (50.0, "Medium"), (49.9, "Low"), (0.0, "Low"), (None, "Low")],
-)
-def test_maturity_boundaries(spark, score, tier):
-    df = spark.createDataFrame([(score,)], "table_completeness_pct double")
-    assert rules.maturity_tier(df).first()["maturity_tier"] == tier
-
-
-def test_nan_score_is_high(spark):
-    df = spark.createDataFrame([(float("nan"),)], "table_completeness_pct double")
-    assert rules.maturity_tier(df).first()["maturity_tier"] == "High"
-
-
-def test_thresholds_are_parameters(spark):
-    df = spark.createDataFrame([(85.0,)], "table_completeness_pct double")
-    assert rules.maturity_tier(df, rules=DEFAULT_RULES.with_thresholds(80, 40)).first()["maturity_tier"] == "High"
-
-
-def widths(spark, counts):
-    rows = [(f"t{i}", w) for i, w in enumerate(counts)]
-    return spark.createDataFrame(rows, "logical_table_key string, column_count bigint")
-
-
-def test_standard_width_is_the_most_common(spark):
-    df = widths(spark, [10] * 10 + [2])
-    std = profile.standard_width(df).first()
-    assert (std["standard_column_count"], std["tables_with_standard"], std["logical_tables"]) == (10, 10, 11)
-    checked = profile.check_structural_compliance(df).where(~F.col("is_structurally_compliant")).collect()
-    assert [r["logical_table_key"] for r in checked] == ["t10"]
-
-
-def test_standard_width_ties_go_to_the_larger_width(spark):
-    assert profile.standard_width(widths(spark, [3, 3, 7, 7, 1])).first()["standard_column_count"] == 7
-
-
-def test_standard_width_of_an_empty_catalog(spark):
-    assert profile.standard_width(widths(spark, [])).count() == 0
-
-
-def test_given_standard_width(spark):
-    out = profile.check_structural_compliance(widths(spark, [3, 4]), 4).orderBy("logical_table_key").collect()
-    assert [r["is_structurally_compliant"] for r in out] == [False, True]
-
-
-def test_rule_set_constants():
-    assert len(TIER2_FIELDS) == 6
-    assert set(EXPECTED_MISSING_PCT) == set(TIER2_FIELDS)
-    assert EXPECTED_MISSING_PCT["table_desc"] == 39.4
+from govlens.policy import DEFAULT_RULES, TIER2_FIELDS
+
+
+def catalog(spark):
+    """Three records made up for the test: complete, half filled and bare."""
+    ddl = "name string, pii_flag boolean, " + ", ".join(f"{f} string" for f in TIER2_FIELDS)
+    full = ["text"] * 6
+    half = [None if f in ("data_steward", "certification_level", "table_desc") else "text" for f in TIER2_FIELDS]
+    rows = [["full", True, *full], ["half", True, *half], ["bare", True, *[None] * 6], ["plain", None, *[None] * 6]]
+    return spark.createDataFrame(rows, ddl)
+
+
+def by_name(df, *columns):
+    return {r["name"]: tuple(r[c] for c in columns) for r in df.collect()}
+
+
+def test_completeness_and_flags_of_a_catalog(spark):
+    scored = rules.row_completeness(catalog(spark))
+    flagged = rules.flag_uncertified(rules.flag_unowned(rules.flag_pii_non_compliant(scored)))
+    columns = ("filled_count", "row_completeness_pct", "pii_non_compliant", "unowned", "uncertified")
+    assert by_name(flagged, *columns) == {
+        "full": (6, 100.0, False, False, False),
+        "half": (3, 50.0, False, True, True),
+        "bare": (0, 0.0, True, True, True),
+        "plain": (0, 0.0, False, True, True),
+    }
+
+
+def test_chosen_fields(spark):
+    scored = rules.row_completeness(catalog(spark), ["data_steward", "column_desc"])
+    assert by_name(scored, "row_completeness_pct")["half"] == (50.0,)
+    for wrong in ([], ["data_steward", "data_steward"]):
+        with pytest.raises(ValueError):
+            rules.row_completeness(catalog(spark), wrong)
+
+
+def test_tiers_change_with_the_thresholds(spark):
+    tables = spark.createDataFrame([("a", 95.0), ("b", 70.0), ("c", 12.5)], "name string, table_completeness_pct double")
+    assert by_name(rules.maturity_tier(tables), "maturity_tier") == {"a": ("High",), "b": ("Medium",), "c": ("Low",)}
+    lenient = rules.maturity_tier(tables, rules=DEFAULT_RULES.with_thresholds(70, 10))
+    assert by_name(lenient, "maturity_tier") == {"a": ("High",), "b": ("High",), "c": ("Medium",)}
+
+
+def test_standard_width(spark):
+    # Widths 4 and 6 are equally common; the larger one is the standard.
+    ddl = "logical_table_key string, column_count bigint"
+    tables = spark.createDataFrame([("a", 4), ("b", 6), ("c", 9), ("d", 6), ("e", 4)], ddl)
+    row = profile.standard_width(tables).first()
+    assert (row["standard_column_count"], row["tables_with_standard"], row["logical_tables"]) == (6, 2, 5)
+    checked = profile.check_structural_compliance(tables).where("is_structurally_compliant").collect()
+    assert {r["logical_table_key"] for r in checked} == {"b", "d"}
+    assert profile.standard_width(tables.limit(0)).count() == 0

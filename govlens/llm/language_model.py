@@ -2,15 +2,15 @@
 
 The model reads a document letter by letter: its words in bytes, each followed by
 a space, and an end. So it gives words it has never seen a fair probability. Runs
-of up to seven bytes are counted over all training text. A state stands for the
-bytes just read, as many of them (up to six) as are common enough. Where a state
+of up to six bytes are counted over all training text. A state stands for the
+bytes just read, as many of them (up to five) as are common enough. Where a state
 has not seen the next byte, its failure arc leads to the state with one byte less,
 at a cost (Witten-Bell smoothing).
 
 States are those contexts that make up at least CONTEXT_SHARE of the text, so
 their number is bounded whatever its size, and every task can hold the automaton.
 Arcs are laid out as a table, failure arcs resolved. Texts are cut into stretches
-that run through it side by side, each in one pass from left to right; the six
+that run through it side by side, each in one pass from left to right; the five
 bytes before a stretch bring it to the state that the whole text would be in.
 """
 
@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from govlens.llm.shared import cut_lineage, fold, text_of
 from govlens.sources.tables import read_table
 
-ORDER = 7
+ORDER = 6
 #: Contexts rarer than this share of all bytes have no state.
-CONTEXT_SHARE = 1e-5
+CONTEXT_SHARE = 5e-6
 #: Words at least this common are looked up inside the tasks; the rest are joined.
 WORD_SHARE = 1e-5
 #: Bytes handled at a time, and those of a stretch.
-CHUNK, STRETCH = 4_000_000, 512
+CHUNK, STRETCH = 1_000_000, 512
 _PAD = b"\n" * (ORDER - 1)
 
 
@@ -138,10 +138,12 @@ class BackoffAutomaton:
                 shorter, kinds = np.full((1, 256), 1 / 256, np.float32), np.maximum(kinds, 1)
             chance[here] = shorter * (kinds / (total + kinds))[:, None]
             chance[first[k] + at, runs & 255] += counts / (total + kinds)[at]
-            longer = (contexts[k][:, None] << 8 | letters).ravel()
             keep = k + 1 if k + 1 < ORDER else k
-            self.to[here] = state(keep, longer & ((1 << (8 * keep)) - 1)).reshape(-1, 256)
-        self.log = np.log10(chance)
+            for at in range(0, len(contexts[k]), 1000):
+                longer = (contexts[k][at : at + 1000, None] << 8 | letters).ravel()
+                arcs = state(keep, longer & ((1 << (8 * keep)) - 1)).reshape(-1, 256)
+                self.to[first[k] + at : first[k] + at + len(arcs)] = arcs
+        self.log = np.log10(chance, out=chance)
 
     def score(self, streams: list[bytes]) -> np.ndarray:
         """Log10-probability of each stream after its padding."""

@@ -19,9 +19,12 @@ import numpy as np
 # four control characters more.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_AFTER_SPACE = re.compile(f"[{_SPACE}]+[^{_SPACE}]")
 
 #: Pieces remembered in each of two generations.
 KNOWN_PIECES = 500_000
+#: New pieces tokenized in one call.
+_AT_ONCE = 300
 
 
 class PieceEncoder:
@@ -51,9 +54,21 @@ class PieceEncoder:
     def _learn(self, missing: set[str]) -> None:
         recalled = {p: self.older[p] for p in missing if p in self.older}
         self.known.update(recalled)
-        new = list(missing.difference(recalled))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
+        new = missing.difference(recalled)
+        # Pieces that begin with white space can follow each other in one text.
+        joined = [p for p in new if _AFTER_SPACE.match(p)]
+        for at in range(0, len(joined), _AT_ONCE):
+            self._learn_joined(joined[at : at + _AT_ONCE])
+        single = list(new.difference(joined))
+        encoded = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(single, encoded))
+
+    def _learn_joined(self, pieces: list[str]) -> None:
+        encoded = self.tokenizer.encode("".join(pieces), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        token_ends = np.array([end for _, end in encoded.offsets])
+        cuts = (4 * np.searchsorted(token_ends, np.cumsum([len(p) for p in pieces]), "right")).tolist()
+        self.known.update((p, ids[a:b]) for p, a, b in zip(pieces, [0, *cuts], cuts))
 
 
 @lru_cache(maxsize=2)

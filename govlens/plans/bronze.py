@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from govlens.sources import landing as landing_src
-from govlens.sources.store import TableStore, ensure_checkpoint_dir
+from govlens.sources.store import TableStore
 from govlens.sources.tables import INGESTION_LOG_SCHEMA, RAW_COLUMNS
 
 RAW_TABLE = "raw_metadata"
@@ -33,16 +33,14 @@ def bronze_ingest(landing: DataFrame, store: TableStore, run_time: dt.datetime |
     """Load every accepted landing workbook into the raw table as a full
     snapshot, then append one log row per ingested file.
 
-    Workbooks are decoded once; the decoded rows are checkpointed to the
-    shared checkpoint folder so the raw write and the log rows read the same
-    result without decoding again. The log rows of a run are written only
+    Workbooks are decoded once, into a working table of the store, so the raw
+    write and the log rows read the same result without decoding again. The log rows of a run are written only
     after the raw table, into the run's own folder: a stopped run leaves no
     log rows, and a restarted run replaces its own rows instead of adding
     more. Returns this run's log rows.
     """
     run_time = run_time or utc_now()
-    ensure_checkpoint_dir(landing.sparkSession)
-    decoded = landing_src.decode_landing(landing).checkpoint(eager=True)
+    decoded = store.staged(landing_src.decode_landing(landing), "decoded_landing")
     raw = landing_src.records_of(decoded).select(*RAW_COLUMNS)
     store.overwrite(raw, RAW_TABLE)
     log = log_rows(landing_src.checks_of(decoded), run_time)

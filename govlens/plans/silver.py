@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from govlens.operators import audit, clean, profile
 from govlens.plans.bronze import utc_now
-from govlens.sources.store import TableStore, ensure_checkpoint_dir
+from govlens.sources.store import TableStore
 
 SILVER_TABLE = "silver_metadata_columns"
 QUARANTINE_TABLE = "silver_rejected_records"
@@ -24,15 +24,13 @@ def silver_refresh(
     Silver table. Returns the reconciliation of the latest logged Bronze count
     with the Silver row count; a mismatch is reported, never raised.
 
-    The kept raw records are chosen once and checkpointed to the shared
-    checkpoint folder; the Silver table and the quarantine both start from
+    The kept raw records are chosen once, into a working table of the store; the Silver table and the quarantine both start from
     them. Every write replaces its table, so rerunning gives the same tables
     apart from the load stamp. The profile is computed from the stored Silver
     table, which cuts the lineage back to the raw records.
     """
     run_time = run_time or utc_now()
-    ensure_checkpoint_dir(raw.sparkSession)
-    kept = clean.dedupe_records(raw).checkpoint(eager=True)
+    kept = store.staged(clean.dedupe_records(raw), "kept_records")
     store.overwrite(clean.clean_records(kept, run_time), SILVER_TABLE)
     store.overwrite(clean.rejected_records(raw, kept), QUARANTINE_TABLE)
     silver = store.read(SILVER_TABLE)

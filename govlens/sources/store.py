@@ -61,6 +61,13 @@ class TableStore:
         """Replace a table's rows and schema with ``df``."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` read back from a working table, so that several later steps
+        share one result that outlives lost executors. The next run replaces it."""
+        name = f"working/{name}"
+        self.overwrite(df, name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def write_run(self, df: DataFrame, name: str, run: str) -> None:
         """Write one run's rows of an append-only table. Writing the same run
         again replaces that run's rows only."""

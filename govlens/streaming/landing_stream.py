@@ -6,6 +6,9 @@ across stops and restarts. Files are taken in modification-time order; a file
 that lands late with an older time is still taken (``maxFileAge`` is set far
 beyond any realistic lag).
 
+A file whose name starts with ``_`` or ``.`` counts as an upload in progress and
+is taken once it is renamed.
+
 Each micro-batch decodes its workbooks once and writes its raw records and
 its log rows into folders named after the batch. A batch replayed after a
 failure therefore replaces its own rows instead of adding them again.
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from govlens.plans.bronze import LOG_TABLE, log_rows, utc_now
 from govlens.sources import landing as landing_src
-from govlens.sources.store import TableStore, ensure_checkpoint_dir
+from govlens.sources.store import TableStore
 from govlens.sources.tables import INGESTION_LOG_SCHEMA
 
 STREAM_RAW_TABLE = "raw_metadata_stream"
@@ -41,24 +44,31 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
+def stream_id(progress: str) -> str:
+    """A short name for the stream that keeps its progress in a folder."""
+    return f"{zlib.crc32(progress.rstrip('/').encode()):08x}"
+
+
 def batch_label(batch_id: int, progress: str) -> str:
     """The label of a batch. Batch numbers start anew with each progress folder,
     so the folder is part of it."""
-    return f"{zlib.crc32(progress.rstrip('/').encode()):08x}batch{batch_id:012d}"
+    return f"{stream_id(progress)}batch{batch_id:012d}"
 
 
-def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: int = 1, source_name=None) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: int | None = None, source_name=None) -> DataFrame:
     """The landing folder as a stream of ``(path, modified_at, length, content)``.
+    A batch takes all waiting files, or at most ``files_per_batch``.
     ``source_name`` maps the listed path (a URI) to the path to record."""
-    stream = (
+    reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", int(files_per_batch))
         .option("maxFileAge", MAX_FILE_AGE)
         .option("latestFirst", "false")
-        .load(landing_folder)
     )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.load(landing_folder)
     path: Column = F.col("path") if source_name is None else source_name(F.col("path"))
     return stream.select(
         path.alias("path"),
@@ -69,10 +79,10 @@ def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: in
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: TableStore, progress: str = "") -> None:
-    """Decode one micro-batch of landing files and write its records and log rows."""
+    """Decode one micro-batch of landing files and write its records and log rows.
+    The decoded rows replace those of the stream's batch before."""
     label = batch_label(batch_id, progress)
-    ensure_checkpoint_dir(batch.sparkSession)
-    decoded = landing_src.decode_landing(batch).checkpoint(eager=True)
+    decoded = store.staged(landing_src.decode_landing(batch), f"decoded_{stream_id(progress)}")
     store.write_run(landing_src.records_of(decoded), STREAM_RAW_TABLE, label)
     store.write_run(log_rows(landing_src.checks_of(decoded), utc_now()), LOG_TABLE, label)
 
@@ -82,16 +92,22 @@ def start_landing_ingest(
     landing_folder: str,
     store: TableStore,
     checkpoint_location: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     source_name=None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the continuous ingest. With ``available_now`` the query takes
-    every file present, in batches, and stops; otherwise it keeps listing the
-    folder. Progress lives in ``checkpoint_location``."""
+    """Start the continuous ingest of a folder's files, as ``start_ingest`` does."""
+    landing = landing_stream(spark, landing_folder, files_per_batch, source_name)
+    return start_ingest(landing, store, checkpoint_location, available_now)
+
+
+def start_ingest(landing: DataFrame, store: TableStore, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
+    """Start the continuous ingest of a stream of landing files (path,
+    modified_at, length, content). With ``available_now`` the query takes
+    everything present, in batches, and stops; otherwise it keeps looking for
+    more. Progress lives in ``checkpoint_location``."""
     writer = (
-        landing_stream(spark, landing_folder, files_per_batch, source_name)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store, checkpoint_location))
+        landing.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, store, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

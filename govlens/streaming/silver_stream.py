@@ -58,21 +58,18 @@ def start_silver_stream(
     raw_folder: str,
     store: TableStore,
     checkpoint_location: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping Silver current from Parquet files of raw records landing
-    in ``raw_folder``. Progress and the per-pair state live in
+    in ``raw_folder``. A batch takes all waiting files, or at most
+    ``files_per_batch``. Progress and the per-pair state live in
     ``checkpoint_location``."""
-    raw = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("latestFirst", "false")
-        .parquet(raw_folder)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        best_records(raw)
+        best_records(reader.parquet(raw_folder))
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_changes(df, bid, store, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)

@@ -93,8 +93,8 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark,
 
     real = landing_stream.ingest_batch
 
-    def fails_after_writing(batch, batch_id, store_):
-        real(batch, batch_id, store_)
+    def fails_after_writing(batch, batch_id, *where):
+        real(batch, batch_id, *where)
         if batch_id == 1:
             raise RuntimeError("stopped after writing, before the batch was committed")
 
@@ -123,14 +123,14 @@ def test_silver_stream_replays_a_failed_batch(spark, scratch, monkeypatch):
 
     real = silver_stream.write_changes
 
-    def fails_after_writing(batch, batch_id, store_):
-        real(batch, batch_id, store_)
+    def fails_after_writing(batch, batch_id, *where):
+        real(batch, batch_id, *where)
         if batch_id == 1:
             raise RuntimeError("stopped after writing, before the batch was committed")
 
     monkeypatch.setattr(silver_stream, "write_changes", fails_after_writing)
     with pytest.raises(Exception):
-        start_silver_stream(spark, folder, store, progress).awaitTermination()
+        start_silver_stream(spark, folder, store, progress, files_per_batch=1).awaitTermination()
     monkeypatch.setattr(silver_stream, "write_changes", real)
     start_silver_stream(spark, folder, store, progress).awaitTermination()
 

@@ -1,41 +1,50 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model reads a document letter by letter: its words in bytes, each followed by
-a space, and an end. So it gives words it has never seen a fair probability. Runs
-of up to six bytes are counted over all training text. A state stands for the
-bytes just read, as many of them (up to five) as are common enough. Where a state
-has not seen the next byte, its failure arc leads to the state with one byte less,
-at a cost (Witten-Bell smoothing).
-
-States are those contexts that make up at least CONTEXT_SHARE of the text, so
-their number is bounded whatever its size, and every task can hold the automaton.
-Arcs are laid out as a table, failure arcs resolved. Texts are cut into stretches
-that run through it side by side, each in one pass from left to right; the five
-bytes before a stretch bring it to the state that the whole text would be in.
+The model counts every word and every pair of neighbouring words of its training
+text. Each word is a state: "this word was just read". A pair is an arc from its
+first word's state, weighted with the smoothed probability of the second. Where a
+state has no arc for the next word, its failure arc leads, at a cost, to the root,
+which has an arc for every word and one for words never seen.
+
+The automaton grows with the training text, so no task holds it whole. Documents
+are read into blocks; each block gets the part of the automaton that its own words
+and pairs need and runs its texts through it once, from left to right:
+
+1. ``read_blocks`` numbers the words of a block;
+2. ``count_parts`` counts the block's words and pairs, spread over parts by hash;
+3. ``add_up`` sums each part over all blocks and answers every block;
+4. ``score_block`` builds the block's automaton from the answers and scores.
+
+What moves between tasks is one entry per block for a word or pair, however often
+the block repeats it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.llm.shared import cut_lineage, fold, text_of
 from govlens.sources.tables import read_table
 
-ORDER = 6
-#: Contexts rarer than this share of all bytes have no state.
-CONTEXT_SHARE = 5e-6
-#: Words at least this common are looked up inside the tasks; the rest are joined.
-WORD_SHARE = 1e-5
-#: Bytes handled at a time, and those of a stretch.
-CHUNK, STRETCH = 1_000_000, 512
-_PAD = b"\n" * (ORDER - 1)
+#: Tokens of a block (a longer document is a block of its own) and of a part.
+BLOCK_TOKENS = 1_000_000
+PART_TOKENS = 1_000_000
+#: Share of a state's probability that its failure arc passes on to the root.
+FAILURE = 0.5
+#: The token that ends a document; no word holds a line break.
+END = b"\n"
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+BLOCKS = "doc_ids array<long>, learn array<boolean>, lengths array<int>, kinds int, words binary, codes binary"
+PARTS = "part long, block long, size int, keys binary, counts binary"
+ANSWERS = "block long, part long, size int, totals binary, kinds long, tokens long"
+SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -43,243 +52,180 @@ def tokens_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
-def _stream(tokens: list[bytes]) -> bytes:
-    """What the model reads: words with a space after each, and an end."""
-    return _PAD + b" ".join([*tokens, b"\n"])
+def packed(values: np.ndarray) -> bytes:
+    """Compressed integers, the first byte of all of them first, then the second..."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of whole documents: hashes of their distinct words, the end first,
+    and for each token the number of its word."""
+
+    def block(rows: list[tuple], tokens: list[bytes]) -> pd.DataFrame:
+        codes, words = pd.factorize(np.array(tokens, object))
+        ids, learn, lengths = map(list, zip(*rows))
+        hashes = pd.util.hash_array(words, categorize=False)
+        fields = (ids, learn, lengths, len(words), packed(hashes), packed(codes[1:].astype(np.int32)))
+        return pd.DataFrame([fields], columns=["doc_ids", "learn", "lengths", "kinds", "words", "codes"])
+
+    rows, tokens = [], [END]
+    for batch in batches:
+        for doc_id, learn, text in zip(batch["doc_id"], batch["learn"], batch["text"]):
+            found = tokens_of(text)
+            tokens += found
+            tokens.append(END)
+            rows.append((int(doc_id), bool(learn), len(found) + 1))
+            if len(tokens) > BLOCK_TOKENS:
+                yield block(rows, tokens)
+                rows, tokens = [], [END]
+    if rows:
+        yield block(rows, tokens)
+
+
+class BlockCounts:
+    """The words and pairs of one block, each with a key that is the same in all
+    blocks (even for words, odd for pairs) and its count in the training texts."""
+
+    def __init__(self, row):
+        self.lengths = np.asarray(row.lengths, np.int64)
+        self.words = unpacked(row.words, row.kinds, np.uint64)
+        self.codes = unpacked(row.codes, int(self.lengths.sum()), np.int32).astype(np.int64)
+        # Every document starts in the state of an end.
+        before = np.concatenate([[0], self.codes[:-1]])
+        pairs = before * row.kinds + self.codes
+        order = np.argsort(pairs, kind="stable")
+        new = np.diff(pairs[order], prepend=-1) > 0
+        self.pair_at = np.empty(len(pairs), np.int64)
+        self.pair_at[order] = np.cumsum(new) - 1
+        self.first, self.second = np.divmod(pairs[order][new], row.kinds)
+        learn = np.repeat(np.asarray(row.learn, float), self.lengths)
+        self.counts = np.concatenate(
+            [np.bincount(self.codes, learn, row.kinds), np.bincount(self.pair_at, learn, len(self.first))]
+        ).astype(np.int64)
+        keys = np.concatenate(
+            [self.words & ~np.uint64(1), (self.words[self.first] * _MIX + self.words[self.second]) | np.uint64(1)]
+        )
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+
+
+def count_parts(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Each block's keys and counts, cut into ``parts`` ranges of keys."""
+    for blocks in batches:
+        for row in blocks.itertuples():
+            block = BlockCounts(row)
+            part = ((block.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+            counts = block.counts[block.order]
+            yield pd.DataFrame(
+                [
+                    (int(part[a]), row.block, b - a, packed(np.diff(block.keys[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
+                    for a, b in zip(starts, [*starts[1:], len(part)])
+                ],
+                columns=["part", "block", "size", "keys", "counts"],
+            )
 
 
-def _windows(data: np.ndarray) -> np.ndarray:
-    """The run of ORDER bytes that ends at each place from the ORDER-th on."""
-    out = np.zeros(len(data) - ORDER + 1, np.int64)
-    for i in range(ORDER):
-        out = (out << 8) | data[i : i + len(out)]
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Total counts of one part's keys, in each block's own order, and how many
+    words and tokens of training text the part holds (on its first row)."""
+    keys = np.concatenate([np.cumsum(unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["keys"], rows["size"])])
+    counts = np.concatenate([unpacked(c, n, np.int64) for c, n in zip(rows["counts"], rows["size"])])
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) > 0]))
+    sums = np.add.reduceat(counts[order], starts)
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = np.repeat(sums, np.diff([*starts, len(keys)]))
+    words = sums[keys[order][starts] & np.uint64(1) == 0]
+    out = rows[["block", "part", "size"]].reset_index(drop=True)
+    out["totals"] = [packed(t) for t in np.split(totals, np.cumsum(rows["size"])[:-1])]
+    out["kinds"] = [int((words > 0).sum())] + [0] * (len(rows) - 1)
+    out["tokens"] = [int(words.sum())] + [0] * (len(rows) - 1)
     return out
 
 
-def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of byte runs of every length: length, run, count."""
-
-    def counted(streams: list[bytes]) -> pd.DataFrame:
-        runs = _windows(np.frombuffer(b"".join(streams), np.uint8))
-        ends = np.cumsum([len(s) for s in streams])[:-1]
-        # Runs that end in a document's padding belong to no document.
-        own = np.ones(len(runs), bool)
-        for i in range(ORDER - 1):
-            own[ends - ORDER + 1 + i] = False
-        runs, counts = np.unique(runs[own], return_counts=True)
-        parts = [pd.DataFrame({"length": ORDER, "run": runs, "count": counts})]
-        for length in range(ORDER - 1, 0, -1):
-            shorter = pd.DataFrame({"run": runs & ((1 << (8 * length)) - 1), "count": counts}).groupby("run", as_index=False).sum()
-            parts.append(shorter.assign(length=length)[["length", "run", "count"]])
-        return pd.concat(parts, ignore_index=True)
-
-    held, size = [], 0
-    for rows in batches:
-        for text in rows["text"]:
-            held.append(_stream(tokens_of(text)))
-            size += len(held[-1])
-            if size > CHUNK:
-                yield counted(held)
-                held, size = [], 0
-    if held:
-        yield counted(held)
-
-
-def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of words, and of ends as the word that is a line break."""
-    counts: Counter = Counter()
-    for rows in batches:
-        for text in rows["text"]:
-            counts.update(tokens_of(text))
-        counts[b"\n"] += len(rows)
-        if len(counts) > 300_000:
-            yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
-            counts.clear()
-    if counts:
-        yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
-
-
 class BackoffAutomaton:
-    """States with the log-probability of each next byte and where it leads."""
-
-    def __init__(self, length: np.ndarray, run: np.ndarray, count: np.ndarray):
-        size = 1
-        contexts = [np.zeros(1, np.int64)]
-        for k in range(1, ORDER):
-            contexts.append(np.unique(run[length == k + 1] >> 8))
-            size += len(contexts[-1])
-        first = np.cumsum([0, *map(len, contexts)])
-        chance = np.zeros((size, 256), np.float32)
-        self.to = np.zeros((size, 256), np.int32)
-
-        def state(k: int, context: np.ndarray) -> np.ndarray:
-            """The state of each context of k bytes, or of its longest known end."""
-            if k == 0:
-                return np.zeros(len(context), np.int64)
-            at = np.minimum(np.searchsorted(contexts[k], context), max(0, len(contexts[k]) - 1))
-            if not len(contexts[k]):
-                return state(k - 1, context & ((1 << (8 * (k - 1))) - 1))
-            missing = contexts[k][at] != context
-            found = first[k] + at
-            if missing.any():
-                found[missing] = state(k - 1, context[missing] & ((1 << (8 * (k - 1))) - 1))
-            return found
-
-        letters = np.arange(256)
-        for k in range(ORDER):
-            here = slice(first[k], first[k + 1])
-            runs, counts = run[length == k + 1], count[length == k + 1].astype(float)
-            at = np.searchsorted(contexts[k], runs >> 8) if k else np.zeros(len(runs), np.int64)
-            total = np.bincount(at, counts, len(contexts[k]))
-            kinds = np.bincount(at, minlength=len(contexts[k]))
-            if k:
-                shorter = chance[state(k - 1, contexts[k] & ((1 << (8 * (k - 1))) - 1))]
-            else:
-                shorter, kinds = np.full((1, 256), 1 / 256, np.float32), np.maximum(kinds, 1)
-            chance[here] = shorter * (kinds / (total + kinds))[:, None]
-            chance[first[k] + at, runs & 255] += counts / (total + kinds)[at]
-            keep = k + 1 if k + 1 < ORDER else k
-            for at in range(0, len(contexts[k]), 1000):
-                longer = (contexts[k][at : at + 1000, None] << 8 | letters).ravel()
-                arcs = state(keep, longer & ((1 << (8 * keep)) - 1)).reshape(-1, 256)
-                self.to[first[k] + at : first[k] + at + len(arcs)] = arcs
-        self.log = np.log10(chance, out=chance)
-
-    def score(self, streams: list[bytes]) -> np.ndarray:
-        """Log10-probability of each stream after its padding."""
-        data = np.frombuffer(b"".join(streams), np.uint8)
-        ends = np.cumsum([len(s) for s in streams])
-        begins = np.concatenate([[0], ends[:-1]]) + len(_PAD)
-        pieces = -(-(ends - begins) // STRETCH)
-        owner = np.repeat(np.arange(len(streams)), pieces)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = begins[owner] + place * STRETCH
-        left = np.minimum(ends[owner] - start, STRETCH)
-        order = np.argsort(-left, kind="stable")
-        owner, start, left = owner[order], start[order], left[order]
-        at = np.zeros(len(owner), np.int64)
-        for i in range(-len(_PAD), 0):
-            at = self.to[at, data[start + i]]
-        sums = np.zeros(len(owner))
-        running = len(owner)
-        for i in range(int(left.max(initial=0))):
-            while left[running - 1] <= i:
-                running -= 1
-            letter = data[start[:running] + i]
-            sums[:running] += self.log[at[:running], letter]
-            at[:running] = self.to[at[:running], letter]
-        return np.bincount(owner, sums, len(streams))
-
-
-@lru_cache(maxsize=1)
-def _automaton(shared) -> BackoffAutomaton:
-    return BackoffAutomaton(*shared.value[0])
-
-
-def fit_automaton(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts that the automaton is built from: length, run and count of all byte
-    runs in ``texts`` (column text) whose context is common enough."""
-    runs = cut_lineage(
-        texts.mapInPandas(count_runs, "length int, run long, count long").groupBy("length", "run").agg(F.sum("count").alias("count"))
+    """States and arcs for the words and pairs of one block.
+
+    ``word`` and ``pair`` hold total counts, ``first`` and ``second`` the words of
+    each pair, ``tokens`` and ``kinds`` the size of the training text and its
+    vocabulary."""
+
+    def __init__(self, word: np.ndarray, pair: np.ndarray, first: np.ndarray, second: np.ndarray, tokens: int, kinds: int):
+        root = (word + 1) / (tokens + kinds + 1)
+        self.root_arc = np.log10(root)
+        self.failure_arc = np.where(word > 0, np.log10(FAILURE), 0.0)
+        self.seen = pair > 0
+        seen = (1 - FAILURE) * pair / np.maximum(word[first], 1) + FAILURE * root[second]
+        self.arc = np.log10(np.where(self.seen, seen, 1.0))
+
+    def read(self, codes: np.ndarray, pair_at: np.ndarray) -> np.ndarray:
+        """Log10-probability of each token of a stream of documents. The state
+        before a token is that of the word before it, or an end at the start."""
+        state = np.concatenate([[0], codes[:-1]])
+        return np.where(self.seen[pair_at], self.arc[pair_at], self.failure_arc[state] + self.root_arc[codes])
+
+
+def score_block(blocks: pd.DataFrame, answers: pd.DataFrame, tokens: int, kinds: int) -> pd.DataFrame:
+    """Scores of one block's documents."""
+    row = next(blocks.itertuples())
+    block = BlockCounts(row)
+    answers = answers.sort_values("part")
+    totals = np.empty(len(block.keys), np.int64)
+    totals[block.order] = np.concatenate([unpacked(t, n, np.int64) for t, n in zip(answers["totals"], answers["size"])])
+    word, pair = totals[: row.kinds], totals[row.kinds :]
+    automaton = BackoffAutomaton(word, pair, block.first, block.second, tokens, kinds)
+    begins = np.cumsum(block.lengths) - block.lengths
+    return pd.DataFrame(
+        {
+            "doc_id": row.doc_ids,
+            "learn": row.learn,
+            "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((word > 0)[block.codes].astype(np.int64), begins),
+            "base_score": np.add.reduceat(automaton.root_arc[block.codes], begins),
+            "score": np.add.reduceat(automaton.read(block.codes, block.pair_at), begins),
+        }
     )
-    least = (runs.where("length = 1").agg(F.sum("count")).first()[0] or 0) * CONTEXT_SHARE
-    context = F.shiftright("run", 8).alias("context")
-    common = runs.groupBy("length", context).agg(F.sum("count").alias("seen")).where(F.col("seen") >= least)
-    kept = runs.select("*", context).join(common, ["length", "context"]).select("length", "run", "count").toPandas()
-    return kept["length"].to_numpy(), kept["run"].to_numpy(), kept["count"].to_numpy()
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text) by a model of
-    ``training`` (text).
-
-    Returns doc_id, n_tokens (words and the end), n_known (those that occur in
-    training), train_tokens, base_score (log10-probability by single words, one
-    added to each count) and score (that of the automaton). A null text is empty:
-    just an end. Rows that repeat an id are scored together. With no training text
-    all bytes are equally likely.
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Score every whole text of ``docs`` (doc_id, text) by a model of those texts
+    for which ``learn`` is true.
+
+    Returns one row per document: doc_id, learn, n_tokens (words and the end),
+    n_known (those that occur in training), train_tokens, base_score
+    (log10-probability by single words, one added to each count) and score (that of
+    the automaton). A null text is empty: just an end. Rows without an id are left
+    out; rows that repeat an id are scored one by one. With no training text every
+    token has a probability of 1.
     """
-    training = training.select(text_of().alias("text"))
-    words = cut_lineage(
-        training.mapInPandas(count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), text_of().alias("text")
     )
-    total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("count") >= max(1, total * WORD_SHARE)).toPandas()
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((fit_automaton(training), dict(zip(map(bytes, common["word"]), common["count"].tolist()))))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, known = _automaton(shared), shared.value[1]
-        logs = {w: np.log10(c + 1) for w, c in known.items()}
-
-        def scored(ids: list[int], texts: list[list[bytes]]) -> pd.DataFrame:
-            rest_id, rest_word, rest_count, sums, seen = [], [], [], [], []
-            for doc_id, tokens in zip(ids, texts):
-                found = [logs[t] for t in tokens if t in logs]
-                end = b"\n" in logs
-                sums.append(sum(found) + (logs[b"\n"] if end else 0.0))
-                seen.append(len(found) + end)
-                if len(found) < len(tokens):
-                    rest = Counter([t for t in tokens if t not in logs])
-                    rest_id += [doc_id] * len(rest)
-                    rest_word += rest
-                    rest_count += rest.values()
-            whole = pd.DataFrame(
-                {
-                    "doc_id": ids,
-                    # No word holds a space, so these rows meet no count.
-                    "word": [b" %d" % i for i in ids],
-                    "times": 0,
-                    "n_tokens": [len(t) + 1 for t in texts],
-                    "n_known": seen,
-                    "logs": sums,
-                    "score": automaton.score([_stream(t) for t in texts]),
-                }
-            )
-            rare = pd.DataFrame({"doc_id": rest_id, "word": rest_word, "times": rest_count, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0})
-            return pd.concat([whole, rare], ignore_index=True) if rest_id else whole
-
-        for rows in batches:
-            ids, texts, size = [], [], 0
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids.append(int(doc_id))
-                texts.append(tokens_of(text))
-                size += len(text)
-                if size > CHUNK:
-                    yield scored(ids, texts)
-                    ids, texts, size = [], [], 0
-            if ids:
-                yield scored(ids, texts)
-
-    rows = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        .mapInPandas(run, "doc_id long, word binary, times long, n_tokens long, n_known long, logs double, score double")
-    )
-    count = F.coalesce("count", F.lit(0))
-    return (
-        rows.join(words, "word", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("logs") + F.col("times") * F.log10(count + 1)).alias("logs"),
-            F.sum("score").alias("score"),
-        )
-        .select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(total + kinds + 1)))).alias("base_score"),
-            "score",
-        )
+    blocks = cut_lineage(texts.mapInPandas(read_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    size = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    parts = 1 + size // PART_TOKENS
+    answers = cut_lineage(
+        blocks.mapInPandas(lambda batches: count_parts(batches, parts), PARTS).groupBy("part").applyInPandas(add_up, ANSWERS)
     )
+    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+
+    def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return score_block(blocks, answers, tokens, kinds)
+
+    scores = blocks.groupBy("block").cogroup(answers.drop("kinds", "tokens").groupBy("block")).applyInPandas(score, SCORES)
+    return scores.select("doc_id", "learn", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model that has not seen the held-out fold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = fold(F.col("doc_id"), 7) == 2
-    scores = score_texts(docs, docs.where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    scores = score_texts(docs, fold(F.col("doc_id"), 7) != 2)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), *scores.columns[2:])

@@ -3,8 +3,10 @@ exact round trips or results worked out by hand."""
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,26 +142,55 @@ def test_fingerprints_and_radius(spark):
     assert found == {(a, b) for a in numbers for b in numbers if (a ^ b).bit_count() <= 3}
 
 
-def test_language_model_prefers_its_own_language(spark):
-    vocabulary = words(8, 60)
+def test_language_model_against_brute_force(spark):
+    vocabulary = words(8, 30)
     rng = random.Random(9)
-    texts = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(60)]
-    scores = language_model.score_texts(documents(spark, [*texts[:5], "zq xj qqz " * 20, None]), documents(spark, texts[5:])).toPandas()
-    scores = scores.sort_values("doc_id")
-    assert scores["n_tokens"].tolist() == [81] * 5 + [61, 1]
-    assert scores["n_known"].tolist() == [81] * 5 + [1, 1]
-    each = (scores["score"] / scores["n_tokens"]).tolist()
-    assert min(each[:5]) > each[5] and (scores["score"] < 0).all()
-
-
-def test_automaton_chances_add_up():
-    texts = [" ".join(words(i, 50)) for i in range(20)]
-    import pandas as pd
-
-    runs = pd.concat(language_model.count_runs(iter([pd.DataFrame({"text": texts})])))
-    runs = runs.groupby(["length", "run"], as_index=False)["count"].sum()
-    automaton = language_model.BackoffAutomaton(*(runs[c].to_numpy() for c in ("length", "run", "count")))
-    assert np.allclose((10.0**automaton.log).sum(axis=1), 1, atol=1e-4)
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 60))) for _ in range(60)] + ["zq Xj qqz " * 20, None, "", "one one ONE"]
+    docs = documents(spark, texts).repartition(3, "doc_id")
+    scores = language_model.score_texts(docs, F.col("doc_id") % 4 != 0).toPandas().set_index("doc_id").sort_index()
+
+    tokens = [[*(t or "").lower().split(), "\n"] for t in texts]
+    learned = [t for i, t in enumerate(tokens) if i % 4]
+    single = Counter(w for t in learned for w in t)
+    double = Counter(p for t in learned for p in zip(["\n", *t], t))
+    total, kinds = sum(single.values()), len(single)
+    assert len(scores) == len(texts) and set(scores["train_tokens"]) == {total}
+    for i, t in enumerate(tokens):
+        alone = [(single[w] + 1) / (total + kinds + 1) for w in t]
+        mixed = [
+            (double[p] / single[p[0]] + a) / 2 if single[p[0]] else a for p, a in zip(zip(["\n", *t], t), alone)
+        ]
+        row = scores.loc[i]
+        assert (row["n_tokens"], row["n_known"]) == (len(t), sum(single[w] > 0 for w in t))
+        assert np.isclose(row["base_score"], np.log10(alone).sum())
+        assert np.isclose(row["score"], np.log10(mixed).sum())
+
+
+def test_language_model_does_not_depend_on_blocks(monkeypatch):
+    texts = [" ".join(words(i % 7, 40)) for i in range(30)]
+    frame = pd.DataFrame({"doc_id": range(30), "learn": [i % 3 > 0 for i in range(30)], "text": texts})
+
+    def scores(block_tokens, parts):
+        monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+        blocks = pd.concat(language_model.read_blocks(iter([frame])), ignore_index=True)
+        blocks["block"] = range(len(blocks))
+        counted = pd.concat(language_model.count_parts(iter([blocks]), parts))
+        answers = pd.concat([language_model.add_up(rows) for _, rows in counted.groupby("part")])
+        size = int(answers["tokens"].sum()), int(answers["kinds"].sum())
+        found = [
+            language_model.score_block(blocks[blocks["block"] == b], answers[answers["block"] == b], *size) for b in blocks["block"]
+        ]
+        return len(blocks), pd.concat(found, ignore_index=True)
+
+    (one, whole), (many, cut) = scores(10**6, 1), scores(100, 5)
+    assert one == 1 and many > 5
+    pd.testing.assert_frame_equal(whole, cut)
+
+
+def test_language_model_without_training_text(spark):
+    scores = language_model.score_texts(documents(spark, ODD_TEXTS), F.lit(False)).toPandas()
+    assert len(scores) == len(ODD_TEXTS) and (scores["score"] == 0).all() and (scores["n_known"] == 0).all()
+    assert language_model.score_texts(documents(spark, ODD_TEXTS).limit(0), F.lit(True)).count() == 0
 
 
 def test_extraction_takes_the_article_alone():

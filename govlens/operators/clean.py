@@ -70,16 +70,17 @@ def has_ids(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("column_id").isNotNull() & F.col("table_id").isNotNull())
 
 
-def _ranked(raw: DataFrame) -> DataFrame:
+def _ranked(raw: DataFrame, per=()) -> DataFrame:
     """Rows with ids, numbered within their trimmed id pair in the kept order."""
-    order = Window.partitionBy(F.trim("table_id"), F.trim("column_id")).orderBy(
+    order = Window.partitionBy(*per, F.trim("table_id"), F.trim("column_id")).orderBy(
         *[F.col(c).asc_nulls_last() for c in RAW_COLUMNS]
     )
     return has_ids(raw).withColumn("_rank", F.row_number().over(order))
 
 
-def dedupe_records(raw: DataFrame) -> DataFrame:
-    """One raw record per trimmed (table_id, column_id), values untouched.
+def dedupe_records(raw: DataFrame, per=()) -> DataFrame:
+    """One raw record per trimmed (table_id, column_id), values untouched; with
+    ``per``, one for each value of those further columns, which are kept.
 
     Rows without ids are dropped; ids made only of spaces are kept. The kept
     row is the smallest by raw column_id and then the other raw columns in
@@ -89,7 +90,7 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
     inside each task before the shuffle (a partial window group limit), so a
     pair repeated across a third of the data costs one row per task.
     """
-    return _ranked(raw).where(F.col("_rank") == 1).select(*RAW_COLUMNS)
+    return _ranked(raw, per).where(F.col("_rank") == 1).select(*per, *RAW_COLUMNS)
 
 
 def clean_records(deduped: DataFrame, loaded_at=None) -> DataFrame:

@@ -227,17 +227,17 @@ def table_name_rollup(summary: DataFrame) -> DataFrame:
     )
 
 
-def completeness_by_table(summary: DataFrame, n: int = 50) -> DataFrame:
-    """Worst-first worklist: the n lowest-scoring logical tables, ties broken by
-    key and name path (NULL first)."""
-    return (
+def completeness_by_table(summary: DataFrame, n: int | None = 50) -> DataFrame:
+    """Worst-first worklist: the n lowest-scoring logical tables (all of them if
+    n is None), ties broken by key and name path (NULL first)."""
+    worst_first = (
         summary.select(*SUMMARY_LIST_COLUMNS)
         .orderBy(
             F.col("table_completeness_pct").asc(),
             *[F.col(c).asc_nulls_first() for c in ("logical_table_key", "table_name", "schema_name", "database_name", "system_name")],
         )
-        .limit(int(n))
     )
+    return worst_first if n is None else worst_first.limit(int(n))
 
 
 def low_maturity_count(summary: DataFrame) -> DataFrame:

@@ -83,14 +83,15 @@ def tier_of(score, high_min, medium_min):
     )
 
 
-def column_governance_detail(silver: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """Score every Silver record and flag its violations (17 columns)."""
+def column_governance_detail(silver: DataFrame, rules: RuleSet = DEFAULT_RULES, keep=()) -> DataFrame:
+    """Score every Silver record and flag its violations (17 columns, after
+    those named in ``keep``)."""
     return (
         silver.transform(lambda d: row_completeness(d, rules.tier2_fields))
         .transform(flag_pii_non_compliant)
         .transform(flag_unowned)
         .transform(flag_uncertified)
-        .select(*DETAIL_COLUMNS)
+        .select(*keep, *DETAIL_COLUMNS)
     )
 
 

@@ -10,5 +10,17 @@ from govlens.plans.bronze import bronze_ingest
 from govlens.plans.silver import silver_refresh
 from govlens.plans.gold import gold_refresh
 from govlens.plans.refresh import refresh_all
+from govlens.plans.archive import archive_refresh, history_refresh
+from govlens.plans.publish import apply_reviews, dashboard_refresh, publish_layers
 
-__all__ = ["bronze_ingest", "silver_refresh", "gold_refresh", "refresh_all"]
+__all__ = [
+    "apply_reviews",
+    "archive_refresh",
+    "bronze_ingest",
+    "dashboard_refresh",
+    "gold_refresh",
+    "history_refresh",
+    "publish_layers",
+    "refresh_all",
+    "silver_refresh",
+]

@@ -20,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from govlens import plans
 from govlens.plans.bronze import RAW_TABLE
-from govlens.plans.gold import DETAIL_TABLE, SUMMARY_TABLE
+from govlens.plans.gold import DETAIL_TABLE, SCHEMA_SUMMARY_TABLE, SUMMARY_TABLE
 from govlens.plans.silver import PROFILE_TABLE, SILVER_TABLE
-from govlens.operators import audit, clean, ingest_log, profile, reports, rollups, rules
+from govlens.operators import audit, clean, corrections, history, ingest_log, profile, reports, rollups, rules
 from govlens.policy import DEFAULT_RULES, RuleSet
-from govlens.sources import landing
+from govlens.sources import landing, reviews
 from govlens.sources.store import TableStore
 from govlens.sources.tables import (
     read_governance_fields,
     read_ingestion_log,
     read_landing_files,
     read_raw,
+    read_raw_history,
+    read_review_files,
 )
 
 
@@ -369,6 +371,37 @@ def gold_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.gold_consistency_check(Layers.of(spark, tables_dir).as_dict())
 
 
+# -------------------------------------------------------------- corrections
+
+
+def fix_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most common value among similar records for each missing one."""
+    return corrections.fix_suggestions(Layers.of(spark, tables_dir).silver)
+
+
+def likely_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each record holds personal data, learned from the flagged ones."""
+    return corrections.likely_pii(Layers.of(spark, tables_dir).silver)
+
+
+# ------------------------------------------------------ archive of refreshes
+
+
+def governance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's key figures for every archived refresh."""
+    return history.governance_trend(read_raw_history(spark, tables_dir))
+
+
+def refresh_diff(spark: SparkSession, tables_dir: str, from_time=None, to_time=None) -> DataFrame:
+    """Logical tables whose score or tier changed between two refreshes."""
+    return history.refresh_diff(read_raw_history(spark, tables_dir), from_time, to_time)
+
+
+def stale_tables(spark: SparkSession, tables_dir: str, max_age_days: int = 30) -> DataFrame:
+    """Logical tables not ingested, or not counted, for too long."""
+    return history.stale_tables(read_raw_history(spark, tables_dir), read_ingestion_log(spark, tables_dir), max_age_days)
+
+
 # ------------------------------------------------------------ ingestion log
 
 
@@ -405,6 +438,11 @@ def xlsx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.xlsx_ingest(read_landing_files(spark, tables_dir))
 
 
+def review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed records decoded from the reviewers' workbooks."""
+    return reviews.review_ingest(read_review_files(spark, tables_dir))
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -437,3 +475,40 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_store(spark, tables_dir)
     plans.silver_refresh(read_raw(spark, tables_dir), read_ingestion_log(spark, tables_dir), store)
     return plans.gold_refresh(store)
+
+
+def archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the current raw records to the archive; returns every refresh's size."""
+    return plans.archive_refresh(
+        read_raw(spark, tables_dir),
+        read_ingestion_log(spark, tables_dir),
+        job_store(spark, tables_dir),
+        earlier=read_raw_history(spark, tables_dir),
+    )
+
+
+def column_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the versions of every archived column record and return them."""
+    return plans.history_refresh(read_raw_history(spark, tables_dir), job_store(spark, tables_dir))
+
+
+def apply_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corrected catalog; returns the records that reviewers changed."""
+    silver = Layers.of(spark, tables_dir).silver
+    return plans.apply_reviews(silver, review_ingest(spark, tables_dir), job_store(spark, tables_dir))
+
+
+def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make every layer a named SQL table; returns their sizes."""
+    return plans.publish_layers(
+        read_raw(spark, tables_dir), read_ingestion_log(spark, tables_dir), job_store(spark, tables_dir)
+    )
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dashboard's datasets from the stored Gold tables, which are built
+    first if there are none yet; returns their sizes."""
+    store = job_store(spark, tables_dir)
+    if not store.exists(SCHEMA_SUMMARY_TABLE):
+        gold_refresh(spark, tables_dir)
+    return plans.dashboard_refresh(store)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Sub-folder column that separates the row sets of append-only tables.
 RUN_COLUMN = "run_id"
@@ -73,6 +73,13 @@ class TableStore:
         again replaces that run's rows only."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COLUMN}={run_key(run)}")
 
+    def write_runs(self, df: DataFrame, name: str, run: Column) -> None:
+        """Write the rows of several runs of an append-only table, told apart by
+        the number ``run``. Each of these runs is replaced, no other."""
+        rows = df.withColumn(RUN_COLUMN, F.concat(F.lit("r"), run.cast("string")))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(RUN_COLUMN).parquet(self.path(name))
+
     def read_run(self, name: str, run: str) -> DataFrame:
         """The rows one run wrote into an append-only table."""
         return self.spark.read.parquet(f"{self.path(name)}/{RUN_COLUMN}={run_key(run)}")

@@ -87,5 +87,15 @@ def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive of earlier refreshes: their time and the 26 raw columns."""
+    return read_table(spark, tables_dir, "raw_history").select("ingested_at", *RAW_COLUMNS)
+
+
+def read_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks that reviewers filled in, with the columns of landing files."""
+    return read_table(spark, tables_dir, "review_files").select(*[f.name for f in LANDING_SCHEMA.fields])
+
+
 def read_governance_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "governance_fields")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from govlens import plans
 from govlens.plans.bronze import RAW_TABLE
 from govlens.plans.gold import DETAIL_TABLE, SCHEMA_SUMMARY_TABLE, SUMMARY_TABLE
-from govlens.plans.silver import PROFILE_TABLE, SILVER_TABLE
+from govlens.plans.silver import PROFILE_TABLE, QUARANTINE_TABLE, SILVER_TABLE
 from govlens.operators import audit, clean, corrections, history, ingest_log, profile, reports, rollups, rules
 from govlens.policy import DEFAULT_RULES, RuleSet
 from govlens.sources import landing, reviews
@@ -58,9 +58,10 @@ class Layers:
         layers.detail = store.read(DETAIL_TABLE)
         layers.profile = store.read(PROFILE_TABLE)
         layers.summary = store.read(SUMMARY_TABLE)
+        layers.schema_summary = store.read(SCHEMA_SUMMARY_TABLE)
+        layers.rejected = store.read(QUARANTINE_TABLE)
         return layers
 
-
     @cached_property
     def silver(self) -> DataFrame:
         return clean.silver_columns(self.raw, self._loaded_at)
@@ -77,24 +78,26 @@ class Layers:
     def summary(self) -> DataFrame:
         return rollups.table_governance_summary(self.detail, self.profile, self.rules)
 
+    @cached_property
     def schema_summary(self) -> DataFrame:
         return rollups.database_governance_summary(self.summary)
 
     def table_id_summary(self) -> DataFrame:
         return rollups.table_id_summary(self.detail, self.rules)
 
+    @cached_property
     def rejected(self) -> DataFrame:
         return clean.rejected_records(self.raw)
 
     def as_dict(self) -> dict:
         return {
             "raw": self.raw,
-            "rejected": self.rejected(),
+            "rejected": self.rejected,
             "silver": self.silver,
             "column_detail": self.detail,
             "table_profile": self.profile,
             "table_summary": self.summary,
-            "schema_summary": self.schema_summary(),
+            "schema_summary": self.schema_summary,
         }
 
 
@@ -184,7 +187,7 @@ def table_governance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def database_governance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schema-level rollup of the table summary."""
-    return Layers.of(spark, tables_dir).schema_summary()
+    return Layers.of(spark, tables_dir).schema_summary
 
 
 def table_id_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,14 +234,14 @@ def completeness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.completeness_quantiles(Layers.of(spark, tables_dir).summary)
 
 
-def column_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def column_drilldown(spark: SparkSession, tables_dir: str, key: str = reports.DEFAULT_DRILLDOWN_KEY) -> DataFrame:
     """All column records of one logical table."""
-    return reports.column_drilldown(Layers.of(spark, tables_dir).detail)
+    return reports.column_drilldown(Layers.of(spark, tables_dir).detail, key)
 
 
-def tables_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tables_by_name(spark: SparkSession, tables_dir: str, name: str = reports.DEFAULT_TABLE_NAME) -> DataFrame:
     """Every logical table carrying one table name."""
-    return reports.tables_by_name(Layers.of(spark, tables_dir).summary)
+    return reports.tables_by_name(Layers.of(spark, tables_dir).summary, name)
 
 
 def table_name_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,9 +249,9 @@ def table_name_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.table_name_rollup(Layers.of(spark, tables_dir).summary)
 
 
-def completeness_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The worst-scoring logical tables first."""
-    return reports.completeness_by_table(Layers.of(spark, tables_dir).summary)
+def completeness_by_table(spark: SparkSession, tables_dir: str, n: int | None = 50) -> DataFrame:
+    """The n worst-scoring logical tables first (all of them if n is None)."""
+    return reports.completeness_by_table(Layers.of(spark, tables_dir).summary, n)
 
 
 def low_maturity_count(spark: SparkSession, tables_dir: str) -> DataFrame:

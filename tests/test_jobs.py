@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from govlens import plans
+from govlens import plans, queries as q
+from govlens.operators import audit
 from govlens.plans.bronze import RAW_TABLE, read_log, seed_log
 from govlens.plans.gold import DETAIL_TABLE, SCHEMA_SUMMARY_TABLE, SUMMARY_TABLE
 from govlens.plans.silver import PROFILE_TABLE, QUARANTINE_TABLE, SILVER_TABLE
 from govlens.sources.store import TableStore
-from govlens.sources.tables import LANDING_SCHEMA, RAW_COLUMNS
+from govlens.sources.tables import LANDING_SCHEMA, RAW_COLUMNS, read_ingestion_log, read_raw
 from workbooks import letters, workbook
 
 T1 = dt.datetime(2026, 12, 1, 7, 0, 0)
@@ -159,4 +160,22 @@ def test_reports_from_the_stored_layers_equal_those_from_raw(spark, scratch, lan
         args_stored = (stored.summary, stored.detail) if report is reports.exec_summary else (stored.table_id_summary(), stored.summary)
         args_fresh = (fresh.summary, fresh.detail) if report is reports.exec_summary else (fresh.table_id_summary(), fresh.summary)
         assert spark_rows(report(*args_stored)) == spark_rows(report(*args_fresh))
-    assert sorted(map(str, spark_rows(stored.schema_summary()))) == sorted(map(str, spark_rows(fresh.schema_summary())))
+    assert sorted(map(str, spark_rows(stored.schema_summary))) == sorted(map(str, spark_rows(fresh.schema_summary)))
+
+
+def test_audit_of_stored_layers_reports_a_stale_schema_table(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    store = TableStore(spark, scratch)
+    store.overwrite(read_raw(spark, folder), RAW_TABLE)
+    plans.silver_refresh(store.read(RAW_TABLE), read_ingestion_log(spark, folder), store)
+    summary = plans.gold_refresh(store)
+
+    def failed():
+        checks = audit.gold_consistency_check(q.Layers.from_store(store).as_dict())
+        return checks.where("NOT passed").count()
+
+    assert failed() == 0
+    older = TableStore(spark, scratch + "/older")
+    older.overwrite(summary.limit(1), SCHEMA_SUMMARY_TABLE)
+    store.overwrite(older.read(SCHEMA_SUMMARY_TABLE), SCHEMA_SUMMARY_TABLE)
+    assert failed() > 0

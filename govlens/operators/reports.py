@@ -559,7 +559,7 @@ LIMIT 50
 
 GRAIN_COMPARISON_SQL = "\nUNION ALL\n".join(
     f"""
-SELECT '{grain}' AS grain, CAST(count(*) AS BIGINT) AS tables, CAST(sum(total_columns) AS BIGINT) AS columns,
+SELECT '{grain}' AS grain, CAST(count(*) AS BIGINT) AS tables, CAST(coalesce(sum(total_columns), 0) AS BIGINT) AS columns,
        {mean_tenths_sql()} AS avg_completeness_pct,
        CASE WHEN count(*) > 0 THEN {pct_tenths_sql("count(*) FILTER (WHERE maturity_tier = 'High')", "count(*)")} END AS high_pct,
        CASE WHEN count(*) > 0 THEN {pct_tenths_sql("count(*) FILTER (WHERE maturity_tier = 'Medium')", "count(*)")} END AS medium_pct,

@@ -102,6 +102,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten best partners of every twentieth embedding among all others."""
+    """The 20 best partners of every twentieth embedding among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", integer_codes("embedding").alias("code"))
-    return nearest(vectors, F.col("vec_id") % 20 == 0)
+    return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)

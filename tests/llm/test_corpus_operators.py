@@ -130,6 +130,15 @@ def test_search_equals_brute_force(spark):
     assert found["query_id"].nunique() == 15
 
 
+def test_every_query_embedding_has_twenty_partners(spark, scratch):
+    vectors = np.random.default_rng(3).normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = vector_search.nearest_embeddings(spark, scratch).toPandas()
+    ranks = found.groupby("query_id")["rank"].apply(sorted).to_dict()
+    assert ranks == {query: list(range(1, 21)) for query in (0, 20, 40)}
+
+
 def test_fingerprints_and_radius(spark):
     docs = documents(spark, ODD_TEXTS)
     bits = dict(fingerprints.fingerprints(docs, ["doc_id"]).collect())

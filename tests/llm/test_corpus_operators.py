@@ -111,6 +111,20 @@ def test_near_duplicates_and_clean_documents(spark):
     assert near_duplicates.keep_one_each(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_close_to_the_threshold(spark):
+    # Every changed word changes five of 396 shingles: 8 changes leave a
+    # similarity of 356 / 436 = 0.817, and 9 leave 351 / 441 = 0.796.
+    texts = []
+    for i in range(40):
+        text = words(100 + i, 400)
+        changed = list(text)
+        for at in range(8 + i % 2):
+            changed[20 + 40 * at] = "changed"
+        texts += [" ".join(text), " ".join(changed)]
+    classes = dict(near_duplicates.duplicate_classes(documents(spark, texts)).collect())
+    assert [classes[2 * i + 1] == 2 * i for i in range(40)] == [i % 2 == 0 for i in range(40)]
+
+
 def test_components_of_a_long_path(spark):
     pairs = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in near_duplicates.components(pairs).collect()} == {(i, 0) for i in range(1, 41)}

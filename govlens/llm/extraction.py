@@ -5,7 +5,8 @@ built. Each block of text is a line, with the number of tags that it took. Lines
 of an article have much text and few tags, menus the reverse. The ratios are
 smoothed along the page with a Gaussian, so that a short paragraph between long
 ones counts with them, and lines above a threshold between the two clusters are
-content. The part of the page that holds most content text is the article.
+content. The article or main element around most of the content is the article; a
+page without one gives the smallest part that holds all content.
 
 Within that part the text is taken whole: what markup declares to be something
 else (menus, adverts, forms, reader comments and so on) is left out, and nothing
@@ -52,6 +53,8 @@ NESTED = PARTS | SKIPPED_TAGS | frozenset("header table ul ol dl blockquote figu
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 #: Width of the Gaussian in lines.
 SMOOTHING = 1.5
+#: Least distance of the two clusters' means (logarithms); closer ones are one.
+APART = 1.0
 
 
 class PageLines(HTMLParser):
@@ -63,6 +66,8 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.parents = [0]
         self.article = {0: False}
+        #: Parts that are article or main elements, with their tag.
+        self.marked: dict[int, str] = {}
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -89,6 +94,8 @@ class PageLines(HTMLParser):
                 self.parents.append(part)
                 part = len(self.parents) - 1
                 self.article[part] = tag in ("article", "main") or self.article[self.parents[part]]
+                if tag in ("article", "main"):
+                    self.marked[part] = tag
             self.open.append((tag, part, out))
 
     def _is_skipped(self, tag: str, attrs: dict[str, str | None], part: int) -> bool:
@@ -124,7 +131,7 @@ class PageLines(HTMLParser):
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which lines are content: smoothed text-to-tag ratio above the threshold
-    that parts the ratios into two clusters."""
+    that parts the ratios into two clusters. All are if there is one cluster."""
     ratio = np.log1p(lengths / np.maximum(tags, 1))
     reach = np.arange(-4, 5)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
@@ -138,7 +145,10 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
         if abs(middle - threshold) < 1e-6:
             break
         threshold = middle
-    return smooth >= threshold - 1e-9
+    high = smooth >= threshold - 1e-9
+    if high.any() and not high.all() and smooth[high].mean() - smooth[~high].mean() < APART:
+        return np.ones(len(smooth), bool)
+    return high
 
 
 def main_text(html: str) -> str:
@@ -159,10 +169,15 @@ def main_text(html: str) -> str:
                 if part == page.parents[part]:
                     break
                 part = page.parents[part]
-    # The innermost part that still holds most of the content, so that a page
-    # cut into many small parts is taken whole.
+    # The innermost part with most of the content tells which article it is.
     total = weight[0]
-    region = max((p for p, w in weight.items() if w > 0.6 * total), default=0)
+    around = [max((p for p, w in weight.items() if w > 0.6 * total), default=0)]
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    # Of the article and main elements around it, or else of all parts, the
+    # smallest that misses no content.
+    marked = {p: weight[p] for p in around if p in page.marked} or weight
+    region = max(p for p, w in marked.items() if w == marked[min(marked)])
 
     def inside(part: int) -> bool:
         while part > region:

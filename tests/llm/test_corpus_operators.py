@@ -225,6 +225,19 @@ def test_extraction_takes_the_article_alone():
     assert extraction.main_text("") == "" and extraction.main_text("plain < text") == "plain < text"
 
 
+LONG, SHORTER = "A long paragraph of the article with many words. " * 13, "Another paragraph of the same article. " * 9
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_extraction_takes_all_sections_of_an_article(tag):
+    menu = "<nav><a href='/'>Home</a></nav>"
+    page = f"<body>{menu}<{tag}><section><p>{LONG}</p></section><section><p>{SHORTER}</p></section></{tag}></body>"
+    assert extraction.main_text(page) == f"{LONG.strip()}\n{SHORTER.strip()}"
+    if tag != "div":
+        page = f"<body>{menu}<{tag}><h1>Title</h1><div><p>{LONG}</p></div></{tag}></body>"
+        assert extraction.main_text(page) == f"Title\n{LONG.strip()}"
+
+
 def labelled(spark):
     """Invented documents: good prose, shouting, and prose with an insult."""
     texts, labels = [], []

@@ -10,7 +10,9 @@ page without one gives the smallest part that holds all content.
 
 Within that part the text is taken whole: what markup declares to be something
 else (menus, adverts, forms, reader comments and so on) is left out, and nothing
-more, however short a paragraph is.
+more, however short a paragraph is. A class or id only counts as such a
+declaration if the element does not hold most of the article: "with-sidebar" may
+be the name of a menu's box or of the whole page's.
 """
 
 from __future__ import annotations
@@ -62,49 +64,59 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements that nest: (tag, part number, skipped).
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        #: Open elements that nest: (tag, part number, skipped, suspect number).
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
         self.parents = [0]
         self.article = {0: False}
         #: Parts that are article or main elements, with their tag.
         self.marked: dict[int, str] = {}
+        #: For each element whose name speaks against it, the one around it.
+        self.suspects = [0]
         self.lines: list[tuple[str, int, int]] = []
-        self.text: list[str] = []
+        #: Lines as read: pieces of text with their suspect, tags and part.
+        self.read: list[tuple[list[tuple[int, str]], int, int]] = []
+        self.text: list[tuple[int, str]] = []
         self.tags = 0
 
     def _end_line(self) -> None:
-        words = " ".join("".join(self.text).split())
-        if words:
-            self.lines.append((words, self.tags, self.open[-1][1]))
-            self.tags = 0
-        self.text = []
+        if self.text:
+            self.read.append((self.text, self.tags, self.open[-1][1]))
+            self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in SKIPPED_TAGS:
             self._end_line()
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((0, " "))
         self.tags += 1
-        _, part, skipped = self.open[-1]
-        out = skipped or self._is_skipped(tag, dict(attrs), part)
+        _, part, skipped, suspect = self.open[-1]
         if tag in VOID:
             return
-        if tag in NESTED or out and not skipped:
+        given = dict(attrs)
+        out = skipped or self._is_skipped(tag, given, part)
+        suspected = not out and self._is_suspect(tag, given)
+        if suspected:
+            self.suspects.append(suspect)
+            suspect = len(self.suspects) - 1
+        if tag in NESTED or suspected or out and not skipped:
             if tag in PARTS and not out:
                 self.parents.append(part)
                 part = len(self.parents) - 1
                 self.article[part] = tag in ("article", "main") or self.article[self.parents[part]]
                 if tag in ("article", "main"):
                     self.marked[part] = tag
-            self.open.append((tag, part, out))
+            self.open.append((tag, part, out, suspect))
 
     def _is_skipped(self, tag: str, attrs: dict[str, str | None], part: int) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
         if tag in SKIPPED_TAGS or (tag == "header" and not self.article[part]):
             return True
-        if (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs:
-            return True
+        return (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs
+
+    def _is_suspect(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if tag in ("html", "body", "main", "article") or not ("class" in attrs or "id" in attrs):
+            return False
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         return any(name.lower() in SKIPPED_NAMES for name in _NAME_PART.findall(names))
 
@@ -122,11 +134,57 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.text.append(data)
+            self.text.append((self.open[-1][3], data))
+
+    def _join(self, left_out: set[int]) -> list[tuple[str, int, int]]:
+        """The lines without the text of some suspects; tags of lines without
+        text count with the next."""
+        lines, tags = [], 0
+        for pieces, more, part in self.read:
+            tags += more
+            words = " ".join("".join([text for suspect, text in pieces if suspect not in left_out]).split())
+            if words:
+                lines.append((words, tags, part))
+                tags = 0
+        return lines
+
+    def _left_out(self) -> set[int]:
+        """Suspects that hold no more than half of any long article. Without an
+        article element, the main element or the page's content is the article."""
+        tag = "article" if "article" in self.marked.values() else "main"
+        articles = {part for part, name in self.marked.items() if name == tag}
+        counts = [True] * len(self.read)
+        if not articles:
+            articles = {0}
+            lengths = np.array([sum(len(text.strip()) for _, text in pieces) for pieces, _, _ in self.read])
+            counts = content_lines(lengths, np.array([tags for _, tags, _ in self.read]))
+        leaves: dict[tuple[int, int], int] = defaultdict(int)
+        for (pieces, _, part), counted in zip(self.read, counts):
+            if counted:
+                for suspect, text in pieces:
+                    leaves[part, suspect] += len(text.strip())
+        held: dict[tuple[int, int], int] = defaultdict(int)
+        for (part, suspect), length in leaves.items():
+            around = [0]
+            while suspect:
+                around.append(suspect)
+                suspect = self.suspects[suspect]
+            while True:
+                if part in articles:
+                    for each in around:
+                        held[part, each] += length
+                if not part:
+                    break
+                part = self.parents[part]
+        longest = max((held[part, 0] for part in articles), default=0)
+        long = {part: held[part, 0] for part in articles if 2 * held[part, 0] >= longest}
+        kept = {suspect for (part, suspect), length in held.items() if part in long and 2 * length > long[part]}
+        return set(range(1, len(self.suspects))) - kept
 
     def finish(self) -> None:
         self.close()
         self._end_line()
+        self.lines = self._join(self._left_out() if self.read and len(self.suspects) > 1 else set())
 
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:

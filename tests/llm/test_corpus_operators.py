@@ -238,6 +238,16 @@ def test_extraction_takes_all_sections_of_an_article(tag):
         assert extraction.main_text(page) == f"Title\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("name", ["layout with-sidebar", "no-sidebar", "has-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_extraction_keeps_an_article_in_a_box_with_a_misleading_name(name, tag):
+    sidebar = "<div class='sidebar'><a href='/a'>Other</a> <a href='/b'>pages</a></div>"
+    comments = "<div id='comments'><article><p>First!</p></article></div>" if tag == "article" else ""
+    article = f"<{tag}><p>{LONG}</p><p>{SHORTER}<span class='ad'>Buy</span></p></{tag}>"
+    for page in (f"<div class='{name}'>{sidebar}{article}{comments}</div>", f"<main><div id='{name}'>{article}</div>{comments}</main>"):
+        assert extraction.main_text(f"<body>{page}</body>") == f"{LONG.strip()}\n{SHORTER.strip()}"
+
+
 def labelled(spark):
     """Invented documents: good prose, shouting, and prose with an insult."""
     texts, labels = [], []

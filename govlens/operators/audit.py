@@ -9,8 +9,9 @@ that must agree across grains. None of them changes or removes a record.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from govlens.functions import half_up_div, half_up_pct, parse_count, parse_flag, title_label
 from govlens.operators.clean import (
@@ -200,30 +201,26 @@ def _facts(df: DataFrame, measures: dict) -> DataFrame:
     return _unpivot_rows(agg, [F.struct(F.lit(k).alias("measure"), F.col(k).alias("value")) for k in measures])
 
 
-def gold_consistency_check(layers: dict) -> DataFrame:
-    """Rows and violation totals that must agree across Bronze, Silver, the
-    column detail and the table and schema summaries: one row per check.
+LAYERS = ("raw", "rejected", "silver", "column_detail", "table_profile", "table_summary", "schema_summary")
 
-    Each layer is aggregated once; the per-layer figures are unioned as
-    (measure, value) rows and folded into one row by a final aggregate, so
-    all layers are read in one job.
-    """
+
+def layer_measures(layer: str) -> dict[str, Column]:
+    """Aggregates of a layer that the audits of a refresh need."""
     count = F.count(F.lit(1))
-    facts = [
-        _facts(layers["raw"], {
-            "raw_rows": count,
-            "null_id": F.count_if(F.col("column_id").isNull() | F.col("table_id").isNull()),
-        }),
-        _facts(layers["rejected"], {"duplicate": F.count_if(F.col("reason") == "duplicate")}),
-        _facts(layers["silver"], {"silver_rows": count}),
-        _facts(layers["column_detail"], {
+    measures = {
+        "raw": {"raw_rows": count, "null_id": F.count_if(F.col("column_id").isNull() | F.col("table_id").isNull())},
+        "rejected": {"duplicate": F.count_if(F.col("reason") == "duplicate")},
+        "silver": {"silver_rows": count},
+        "column_detail": {
             "detail_rows": count,
             "detail_pii": F.count_if(F.col("pii_non_compliant")),
             "detail_unowned": F.count_if(F.col("unowned")),
             "detail_uncertified": F.count_if(F.col("uncertified")),
-        }),
-        _facts(layers["table_summary"], {"summary_rows": count, "summary_columns": F.sum("total_columns")}),
-        _facts(layers["schema_summary"], {
+        },
+        "table_profile": {"profile_rows": count},
+        "table_summary": {"summary_rows": count, "summary_columns": F.sum("total_columns")},
+        "schema_summary": {
+            "schema_rows": count,
             "schema_columns": F.sum("total_columns"),
             "schema_tables": F.sum("total_tables"),
             "schema_tiers": F.sum(
@@ -232,17 +229,56 @@ def gold_consistency_check(layers: dict) -> DataFrame:
             "schema_pii": F.sum("total_pii_noncompliant"),
             "schema_unowned": F.sum("total_unowned_columns"),
             "schema_uncertified": F.sum("total_uncertified_columns"),
-        }),
-    ]
-    union = facts[0]
-    for f in facts[1:]:
-        union = union.unionByName(f)
+        },
+    }
+    return measures[layer]
+
+
+#: Layers in the order in which rows pass them, and the fact that counts their rows.
+_COUNTED = {
+    "raw": "raw_rows",
+    "null_id": "null_id",
+    "duplicate": "duplicate",
+    "silver": "silver_rows",
+    "column_detail": "detail_rows",
+    "table_profile": "profile_rows",
+    "table_summary": "summary_rows",
+    "schema_summary": "schema_rows",
+}
+
+
+def row_counts_of(facts: DataFrame) -> DataFrame:
+    """Row counts per layer, as ``layer_row_counts`` gives them, from ``facts``
+    (measure, value)."""
+    layer = F.coalesce(*[F.when(F.col("measure") == fact, F.lit(name)) for name, fact in _COUNTED.items()])
+    return facts.select(layer.alias("layer"), F.col("value").alias("row_count")).where(F.col("layer").isNotNull())
+
+
+def layer_facts(layer: str, rows: DataFrame) -> DataFrame:
+    """The facts of one layer, as rows (measure, value)."""
+    return _facts(rows, layer_measures(layer))
+
+
+def gold_consistency_check(layers: dict) -> DataFrame:
+    """Rows and violation totals that must agree across Bronze, Silver, the
+    column detail and the table and schema summaries: one row per check.
+
+    Each layer is aggregated once; the per-layer figures are unioned as
+    (measure, value) rows and folded into one row by a final aggregate, so
+    all layers are read in one job.
+    """
+    checked = [name for name in LAYERS if name != "table_profile"]
+    return consistency_of(reduce(DataFrame.unionByName, [layer_facts(name, layers[name]) for name in checked]))
+
+
+def consistency_of(facts: DataFrame) -> DataFrame:
+    """The checks of ``gold_consistency_check`` from ``facts`` (measure, value)."""
     names = [
         "raw_rows", "null_id", "duplicate", "silver_rows", "detail_rows", "detail_pii", "detail_unowned",
         "detail_uncertified", "summary_rows", "summary_columns", "schema_columns", "schema_tables",
         "schema_tiers", "schema_pii", "schema_unowned", "schema_uncertified",
     ]
-    one = union.agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in names])
+    one = facts.agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in names])
     c = F.col
     checks = [
         ("raw_accounted", c("raw_rows"), c("null_id") + c("duplicate") + c("silver_rows")),

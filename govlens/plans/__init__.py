@@ -11,6 +11,7 @@ from govlens.plans.silver import silver_refresh
 from govlens.plans.gold import gold_refresh
 from govlens.plans.refresh import refresh_all
 from govlens.plans.archive import archive_refresh, history_refresh
+from govlens.plans.audit import stored_consistency, stored_row_counts
 from govlens.plans.publish import apply_reviews, dashboard_refresh, publish_layers
 
 __all__ = [
@@ -23,4 +24,6 @@ __all__ = [
     "publish_layers",
     "refresh_all",
     "silver_refresh",
+    "stored_consistency",
+    "stored_row_counts",
 ]

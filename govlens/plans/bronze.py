@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from govlens.operators.audit import layer_measures
 from govlens.sources import landing as landing_src
 from govlens.sources.store import TableStore
 from govlens.sources.tables import INGESTION_LOG_SCHEMA, RAW_COLUMNS
@@ -42,7 +43,7 @@ def bronze_ingest(landing: DataFrame, store: TableStore, run_time: dt.datetime |
     run_time = run_time or utc_now()
     decoded = store.staged(landing_src.decode_landing(landing), "decoded_landing")
     raw = landing_src.records_of(decoded).select(*RAW_COLUMNS)
-    store.overwrite(raw, RAW_TABLE)
+    store.overwrite(raw, RAW_TABLE, layer_measures("raw"))
     log = log_rows(landing_src.checks_of(decoded), run_time)
     store.write_run(log, LOG_TABLE, run_time.isoformat())
     return run_log(store, run_time)
@@ -55,7 +56,7 @@ def run_log(store: TableStore, run_time: dt.datetime) -> DataFrame:
 
 def read_log(store: TableStore) -> DataFrame:
     """The whole ingestion log kept in the store."""
-    return store.read_runs(LOG_TABLE).select(*[f.name for f in INGESTION_LOG_SCHEMA.fields])
+    return store.read(LOG_TABLE).select(*[f.name for f in INGESTION_LOG_SCHEMA.fields])
 
 
 def seed_log(store: TableStore, log: DataFrame, label: str = "existing") -> None:

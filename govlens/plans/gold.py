@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from govlens.operators import rollups, rules
+from govlens.operators.audit import layer_measures
 from govlens.plans.silver import PROFILE_TABLE, SILVER_TABLE
 from govlens.policy import DEFAULT_RULES, RuleSet
 from govlens.sources.store import TableStore
@@ -23,10 +24,10 @@ def gold_refresh(store: TableStore, rule_set: RuleSet = DEFAULT_RULES) -> DataFr
     reads the previous one from storage. Returns the schema summary rows.
     """
     silver = store.read(SILVER_TABLE)
-    store.overwrite(rules.column_governance_detail(silver, rule_set), DETAIL_TABLE)
+    store.overwrite(rules.column_governance_detail(silver, rule_set), DETAIL_TABLE, layer_measures("column_detail"))
     detail = store.read(DETAIL_TABLE)
     profile = store.read(PROFILE_TABLE)
-    store.overwrite(rollups.table_governance_summary(detail, profile, rule_set), SUMMARY_TABLE)
+    store.overwrite(rollups.table_governance_summary(detail, profile, rule_set), SUMMARY_TABLE, layer_measures("table_summary"))
     summary = store.read(SUMMARY_TABLE)
-    store.overwrite(rollups.database_governance_summary(summary), SCHEMA_SUMMARY_TABLE)
+    store.overwrite(rollups.database_governance_summary(summary), SCHEMA_SUMMARY_TABLE, layer_measures("schema_summary"))
     return store.read(SCHEMA_SUMMARY_TABLE)

@@ -31,8 +31,8 @@ def silver_refresh(
     """
     run_time = run_time or utc_now()
     kept = store.staged(clean.dedupe_records(raw), "kept_records")
-    store.overwrite(clean.clean_records(kept, run_time), SILVER_TABLE)
-    store.overwrite(clean.rejected_records(raw, kept), QUARANTINE_TABLE)
+    store.overwrite(clean.clean_records(kept, run_time), SILVER_TABLE, audit.layer_measures("silver"))
+    store.overwrite(clean.rejected_records(raw, kept), QUARANTINE_TABLE, audit.layer_measures("rejected"))
     silver = store.read(SILVER_TABLE)
-    store.overwrite(profile.table_profile(silver), PROFILE_TABLE)
+    store.overwrite(profile.table_profile(silver), PROFILE_TABLE, audit.layer_measures("table_profile"))
     return audit.reconcile_layers(log, store.read(SILVER_TABLE))

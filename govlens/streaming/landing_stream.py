@@ -119,11 +119,11 @@ def streamed_records(store: TableStore) -> DataFrame:
     rows before the first batch)."""
     if not store.exists(STREAM_RAW_TABLE):
         return store.spark.createDataFrame([], landing_src.INGEST_SCHEMA)
-    return store.read_runs(STREAM_RAW_TABLE).select(*[f.name for f in landing_src.INGEST_SCHEMA.fields])
+    return store.read(STREAM_RAW_TABLE).select(*[f.name for f in landing_src.INGEST_SCHEMA.fields])
 
 
 def streamed_log(store: TableStore) -> DataFrame:
     """The log rows of the ingested files (no rows before the first batch)."""
     if not store.exists(LOG_TABLE):
         return store.spark.createDataFrame([], INGESTION_LOG_SCHEMA)
-    return store.read_runs(LOG_TABLE).select(*[f.name for f in INGESTION_LOG_SCHEMA.fields])
+    return store.read(LOG_TABLE).select(*[f.name for f in INGESTION_LOG_SCHEMA.fields])

@@ -83,7 +83,7 @@ def current_silver(store: TableStore) -> DataFrame:
     change, cleaned, with the time its record last changed."""
     if not store.exists(CHANGES_TABLE):
         return clean_records(store.spark.createDataFrame([], RAW_SCHEMA), None).where(F.lit(False))
-    changes = store.read_runs(CHANGES_TABLE)
+    changes = store.read(CHANGES_TABLE)
     latest = changes.groupBy(_TK, _CK).agg(
         F.max_by(F.struct(*RAW_COLUMNS, "_silver_loaded_at"), F.col("_batch_id")).alias("_row")
     )

@@ -138,5 +138,5 @@ def test_archiving_again_changes_nothing_and_leaves_other_refreshes(spark, scrat
         assert [tuple(r) for r in sizes] == [(DAYS[0], 2, 5, False), (DAYS[1], 3, 3, True)]
     next_day = spark.createDataFrame([(1, DAYS[2], "a")], log.schema)
     plans.archive_refresh(raw.limit(1), next_day, store)
-    assert store.read_runs(ARCHIVE_TABLE).count() == 6
+    assert store.read(ARCHIVE_TABLE).count() == 6
     assert plans.archive_refresh(raw, log.limit(0), store).count() == 3

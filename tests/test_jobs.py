@@ -179,3 +179,19 @@ def test_audit_of_stored_layers_reports_a_stale_schema_table(spark, data_root, s
     older.overwrite(summary.limit(1), SCHEMA_SUMMARY_TABLE)
     store.overwrite(older.read(SCHEMA_SUMMARY_TABLE), SCHEMA_SUMMARY_TABLE)
     assert failed() > 0
+
+
+def test_audits_from_figures_equal_audits_of_the_layers(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    store = TableStore(spark, scratch)
+    store.overwrite(read_raw(spark, folder), RAW_TABLE, audit.layer_measures("raw"))
+    plans.silver_refresh(store.read(RAW_TABLE), read_ingestion_log(spark, folder), store)
+    plans.gold_refresh(store)
+    layers = q.Layers.from_store(store).as_dict()
+    assert sorted(plans.stored_row_counts(store).collect()) == sorted(audit.layer_row_counts(layers).collect())
+    assert sorted(plans.stored_consistency(store).collect()) == sorted(audit.gold_consistency_check(layers).collect())
+    # A summary of other records, written with its figures or without them.
+    stale = store.read(SCHEMA_SUMMARY_TABLE).limit(1)
+    for measures in (None, audit.layer_measures("schema_summary")):
+        store.overwrite(stale, SCHEMA_SUMMARY_TABLE, measures)
+        assert plans.stored_consistency(store).where("NOT passed").count() > 0

@@ -126,6 +126,47 @@ def test_history_extended_equals_history_built_at_once(spark, data_root, scratch
     assert sorted(map(repr, spark_rows(plans.history_refresh(history, store)))) == whole
 
 
+def test_history_notices_changed_records_of_equal_number(spark, scratch):
+    store = TableStore(spark, scratch)
+    plans.history_refresh(archive(spark, record(1, data_steward="ann"), record(2, data_steward="ann")), store)
+    # The value moves to another column, so even the values are the same.
+    changed = archive(spark, record(1, term_subdomain="ann"), record(2, data_steward="ann"))
+    assert sorted(map(repr, spark_rows(plans.history_refresh(changed, store)))) == sorted(map(repr, spark_rows(hist.column_history(changed))))
+
+
+def test_an_empty_log_and_no_archive(spark, scratch):
+    log = spark.createDataFrame([], "record_count long, ingested_at timestamp, source_file string")
+    raw = archive(spark, record(1)).drop("ingested_at")
+    assert plans.archive_refresh(raw, log, TableStore(spark, scratch)).collect() == []
+
+
+def test_archiving_writes_only_what_is_missing_and_survives_a_stop(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    log = spark.createDataFrame([(1, DAYS[3], "a")], "record_count long, ingested_at timestamp, source_file string")
+    raw = archive(spark, record(4)).drop("ingested_at")
+    earlier = archive(spark, record(1), record(2), record(2, "c2"), record(3))
+    written, write = [], TableStore.write_run
+
+    def limited(self, rows, name, run, figures=None):
+        if len(written) == limited.stop:
+            raise RuntimeError("stopped")
+        write(self, rows, name, run, figures)
+        written.append(run)
+
+    limited.stop = 2
+    monkeypatch.setattr(TableStore, "write_run", limited)
+    with pytest.raises(RuntimeError):
+        plans.archive_refresh(raw, log, store, earlier)
+    assert store.read(ARCHIVE_TABLE).select("ingested_at").distinct().count() == 2
+    limited.stop = None
+    for _ in range(2):
+        assert plans.archive_refresh(raw, log, store, earlier).count() == 4
+        assert len(written) == len(set(written)) == 4
+    changed = archive(spark, record(1, data_steward="ann"), record(2), record(2, "c2"), record(3))
+    plans.archive_refresh(raw, log, store, changed)
+    assert len(written) == 5 and store.read(ARCHIVE_TABLE).where("data_steward = 'ann'").count() == 1
+
+
 def test_archiving_again_changes_nothing_and_leaves_other_refreshes(spark, scratch):
     store = TableStore(spark, scratch)
     earlier = archive(spark, record(1), record(1), record(2))

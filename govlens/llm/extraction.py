@@ -10,9 +10,10 @@ page without one gives the smallest part that holds all content.
 
 Within that part the text is taken whole: what markup declares to be something
 else (menus, adverts, forms, reader comments and so on) is left out, and nothing
-more, however short a paragraph is. A class or id only counts as such a
+more, however short a paragraph is. A class or id, or a form, only counts as such a
 declaration if the element does not hold most of the article: "with-sidebar" may
-be the name of a menu's box or of the whole page's.
+be the name of a menu's box or of the whole page's, and some web frameworks put the
+whole page into a form.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from govlens.sources.tables import read_table
 
 #: Elements that never hold article text, and roles and name parts that say so.
 SKIPPED_TAGS = frozenset(
-    "nav aside footer form script style noscript template head title iframe object svg canvas button select"
+    "nav aside footer script style noscript template head title iframe object svg canvas button select"
     " textarea dialog menu audio video".split()
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog alertdialog menu menubar".split())
@@ -50,7 +51,19 @@ BLOCKS = frozenset(
 PARTS = frozenset("article main section div td body".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose end tag closes what is still open in them.
-NESTED = PARTS | SKIPPED_TAGS | frozenset("header table ul ol dl blockquote figure details fieldset html".split())
+NESTED = PARTS | SKIPPED_TAGS | frozenset("form header table ul ol dl blockquote figure details fieldset html".split())
+
+#: Elements whose end tag may be missing, as the start of one of these ends them, and
+#: the elements in which that holds. A paragraph is ended by any block.
+IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+LISTS = frozenset("table ul ol dl menu".split())
 
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 #: Width of the Gaussian in lines.
@@ -86,6 +99,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in SKIPPED_TAGS:
             self._end_line()
+            self._end_implied(tag)
         elif tag == "br":
             self.text.append((0, " "))
         self.tags += 1
@@ -107,6 +121,15 @@ class PageLines(HTMLParser):
                     self.marked[part] = tag
             self.open.append((tag, part, out, suspect))
 
+    def _end_implied(self, tag: str) -> None:
+        """Close elements that the start of ``tag`` ends without an end tag."""
+        for ended, limits in (({"p"}, NESTED), (IMPLIED_ENDS.get(tag, ()), LISTS)):
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.open[at][0] in ended:
+                    del self.open[at:]
+                elif self.open[at][0] in limits:
+                    break
+
     def _is_skipped(self, tag: str, attrs: dict[str, str | None], part: int) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
@@ -115,6 +138,8 @@ class PageLines(HTMLParser):
         return (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs
 
     def _is_suspect(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if tag == "form":
+            return True
         if tag in ("html", "body", "main", "article") or not ("class" in attrs or "id" in attrs):
             return False
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from govlens.llm.shared import fold, fresh, text_of
 from govlens.sources.tables import read_table
 
-#: Most documents, on average, whose features the fit gathers on the driver.
+#: Most documents whose features the fit gathers on the driver: of all documents, on
+#: average, and of reviewed ones. The two are chosen apart, so that reviewed documents
+#: stay however large the corpus is.
 FIT_DOCUMENTS = 40_000
+FIT_REVIEWED = 20_000
 #: A document with at least this score is kept.
 KEEP_SCORE = 0.3
 
@@ -90,7 +93,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_features(
     features: np.ndarray,
-    trusted: np.ndarray,
+    good_features: np.ndarray,
     prior: float,
     bins: int = 12,
     steps: int = 600,
@@ -98,11 +101,10 @@ def fit_features(
     ridge: float = 1e-4,
 ) -> QualityModel:
     """Minimise the non-negative positive-unlabelled risk by gradient descent
-    (Adam). ``trusted`` marks the rows known to be good; every row counts as
-    unlabelled. Without a trusted row, or without any row, every text scores
-    the prior."""
-    width = features.shape[1] if features.ndim == 2 else len(text_features(""))
-    if not trusted.any():
+    (Adam). ``features`` are those of unlabelled documents, ``good_features`` of ones
+    known to be good. Without any of either, every text scores the prior."""
+    width = features.shape[1]
+    if not len(features) or not len(good_features):
         constant = np.zeros(1 + width * (bins - 1))
         constant[0] = np.log(prior / (1 - prior))
         return QualityModel(np.full((width, bins - 1), np.inf), constant)
@@ -110,10 +112,10 @@ def fit_features(
     # whose outer quantiles show where usual text ends.
     inner = np.linspace(0, 1, bins // 2 + 1)[1:-1]
     outer = np.linspace(0.002, 0.998, bins - 1 - len(inner))
-    edges = np.vstack([np.quantile(features, inner, axis=0), np.quantile(features[trusted], outer, axis=0)]).T
+    edges = np.vstack([np.quantile(features, inner, axis=0), np.quantile(good_features, outer, axis=0)]).T
     model = QualityModel(np.sort(edges, axis=1), np.zeros(1 + width * (bins - 1)))
     x = model.design(features)
-    good = x[trusted]
+    good = model.design(good_features)
     w = np.zeros(x.shape[1])
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
@@ -141,35 +143,39 @@ def reviewed(labels: DataFrame, column: str) -> DataFrame:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS, folds: int = 5
+    docs: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS, most_reviewed: int = FIT_REVIEWED, folds: int = 5
 ) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
     Documents of fold 0 are never looked at. Features of about ``sample``
-    documents, chosen by a hash of the id, are gathered on the driver: about a
-    dozen numbers each. The class prior is the share of good documents among
+    documents, and of at most ``most_reviewed`` reviewed ones, both chosen by a hash of
+    the id, are gathered on the driver: about a dozen numbers each. The class prior is the share of good documents among
     the reviewed ones. Null texts are empty; null or missing labels leave a
     document unlabelled.
     """
     narrow = docs.select("doc_id", text_of().alias("text")).where(fold(F.col("doc_id"), folds) != 0)
     share = min(1.0, sample / max(1, docs.count()))
-    chosen = narrow.where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.xxhash64("doc_id", F.lit(17))
+    sampled = F.coalesce(F.pmod(place, F.lit(1_000_000_000)) < int(share * 1_000_000_000), F.lit(False))
+    known = reviewed(labels, "quality").where(fold(F.col("doc_id"), folds) != 0).orderBy(place, "doc_id").limit(most_reviewed)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(text_features)
 
     rows = (
-        chosen.select("doc_id", features("text").alias("features"))
-        .join(reviewed(labels, "quality"), "doc_id", "left")
-        .select("features", "label")
+        # At most ``most_reviewed`` ids and labels.
+        narrow.join(F.broadcast(known), "doc_id", "left")
+        .withColumn("sampled", sampled)
+        .where(F.col("sampled") | F.col("label").isNotNull())
+        .select(features("text").alias("features"), "label", "sampled")
         .toPandas()
     )
     label = rows["label"].to_numpy(dtype=float)
     known = ~np.isnan(label)
     prior = float(np.clip((np.nansum(label) + 1) / (known.sum() + 2), 0.02, 0.98))
     values = np.array(rows["features"].tolist()) if len(rows) else np.zeros((0, len(text_features(""))))
-    return fit_features(values, label == 1, prior)
+    return fit_features(values[rows["sampled"].to_numpy(dtype=bool)], values[label == 1], prior)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -248,6 +248,22 @@ def test_extraction_keeps_an_article_in_a_box_with_a_misleading_name(name, tag):
         assert extraction.main_text(f"<body>{page}</body>") == f"{LONG.strip()}\n{SHORTER.strip()}"
 
 
+def test_extraction_keeps_a_page_that_is_one_form():
+    menu, search = "<nav><a href='/'>Home</a></nav>", "<div class='search'><input name='q'>Search</div>"
+    for article in (f"<p>{LONG}</p><p>{SHORTER}</p>", f"<article><p>{LONG}</p><p>{SHORTER}</p></article>"):
+        page = f"<body><form action='/page'>{menu}<div>{article}</div></form></body>"
+        assert extraction.main_text(page) == f"{LONG.strip()}\n{SHORTER.strip()}"
+    page = f"<body><article><p>{LONG}</p><form>Your name <input></form><p>{SHORTER}</p></article>{search}</body>"
+    assert extraction.main_text(page) == f"{LONG.strip()}\n{SHORTER.strip()}"
+
+
+def test_extraction_closes_elements_without_end_tags():
+    page = f"<body><article><p>{LONG}<p class='ad'>Buy now<p>{SHORTER}<ul><li>one<li class='share'>Share this<li>two</ul><p>End</article></body>"
+    assert extraction.main_text(page) == f"{LONG.strip()}\n{SHORTER.strip()}\none\ntwo\nEnd"
+    page = f"<body><article><p>{LONG}</p><table><tr><td class='ad'>Buy<td>kept<tr><td>last</table><dl><dt>a<dd class='ad'>b<dt>c</dl></article></body>"
+    assert extraction.main_text(page) == f"{LONG.strip()}\nkept\nlast\na\nc"
+
+
 def labelled(spark):
     """Invented documents: good prose, shouting, and prose with an insult."""
     texts, labels = [], []
@@ -272,6 +288,15 @@ def test_classifiers_on_held_out_documents(spark):
     assert all((i in calm) == (i % 6 != 1) for i in held_out)
 
 
+def test_quality_learns_from_few_labels_among_many_documents(spark):
+    docs, labels = labelled(spark)
+    more = documents(spark, [" ".join(words(1000 + i, 30)) for i in range(2_000)]).withColumn("doc_id", F.col("doc_id") + 1_000)
+    model = quality.fit_quality(docs.union(more), labels, sample=150)
+    scores = {r["doc_id"]: r["score"] for r in quality.quality_scores(docs.drop("score"), model).collect()}
+    good, bad = ([s for i, s in scores.items() if (i % 6 == 0) == wanted] for wanted in (False, True))
+    assert min(good) > max(bad)
+
+
 def test_classifiers_without_labels_and_with_odd_texts(spark):
     docs, none = documents(spark, ODD_TEXTS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.keep_good(docs, none).count() == toxicity.drop_toxic(docs, none).count() == len(ODD_TEXTS)

@@ -1,5 +1,5 @@
-"""Filling the gaps that the governance rules find: corrections by reviewers,
-suggestions from similar records, and a second opinion on personal data."""
+"""Filling the gaps that the governance rules find: corrections by reviewers and
+suggestions from similar records."""
 
 from __future__ import annotations
 
@@ -92,24 +92,3 @@ def fix_suggestions(silver: DataFrame) -> DataFrame:
         (-F.col("_best._less")).alias("support"),
         "peers",
     )
-
-
-def likely_pii(silver: DataFrame, weight: float = 0.5) -> DataFrame:
-    """The probability that each record holds personal data, learned from all
-    records whose flag is known.
-
-    The estimate starts from the share among all of them and is drawn towards the
-    share among records with the same glossary term, then the same column name
-    without and with regard to letter case; ``weight`` is how many records the
-    estimate so far counts for at each step. Names never flagged thus follow their
-    term. Without any known flag there is no output.
-    """
-    known = silver.where(F.col("pii_flag").isNotNull())
-    flag = F.col("pii_flag").cast("double")
-    out = silver.withColumn("pii_probability", known.agg(F.avg(flag)).scalar())
-    for key in (F.lower("term_name"), F.lower("column_name"), F.col("column_name")):
-        group = F.coalesce(key, F.lit("")).alias("_group")
-        seen = known.groupBy(group).agg(F.sum(flag).alias("_true"), F.count(F.lit(1)).alias("_all"))
-        drawn = (F.coalesce("_true", F.lit(0.0)) + weight * F.col("pii_probability")) / (F.coalesce("_all", F.lit(0)) + weight)
-        out = out.withColumn("_group", group).join(seen, "_group", "left").withColumn("pii_probability", drawn).drop(*seen.columns)
-    return out.where(F.col("pii_probability").isNotNull()).select(*IDS, "pii_flag", "pii_probability")

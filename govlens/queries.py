@@ -22,7 +22,7 @@ from govlens import plans
 from govlens.plans.bronze import RAW_TABLE
 from govlens.plans.gold import DETAIL_TABLE, SCHEMA_SUMMARY_TABLE, SUMMARY_TABLE
 from govlens.plans.silver import PROFILE_TABLE, QUARANTINE_TABLE, SILVER_TABLE
-from govlens.operators import audit, clean, corrections, history, ingest_log, profile, reports, rollups, rules
+from govlens.operators import audit, clean, corrections, history, ingest_log, personal_data, profile, reports, rollups, rules
 from govlens.policy import DEFAULT_RULES, RuleSet
 from govlens.sources import landing, reviews
 from govlens.sources.store import TableStore
@@ -384,7 +384,7 @@ def fix_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def likely_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each record holds personal data, learned from the flagged ones."""
-    return corrections.likely_pii(Layers.of(spark, tables_dir).silver)
+    return personal_data.likely_pii(Layers.of(spark, tables_dir).silver)
 
 
 # ------------------------------------------------------ archive of refreshes

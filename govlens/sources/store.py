@@ -63,7 +63,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/govlens_checkpoints")
 
 
-def run_key(value: str) -> str:
+def run_key(value: object) -> str:
     """A folder-safe, order-preserving key for a run or batch label."""
     return "r" + re.sub(r"[^0-9A-Za-z]", "", str(value))
 
@@ -138,8 +138,9 @@ class TableStore:
         run = run_key(run)
         return self.spark.read.parquet(self._version_path(name, run, self.commits(name)[run].version))
 
-    def _read(self, name: str, schema=None) -> DataFrame:
-        paths = [self._version_path(name, run, c.version) for run, c in sorted(self.commits(name).items())]
+    def _read(self, name: str, schema=None, commits: dict[str, Commit] | None = None) -> DataFrame:
+        found = self.commits(name) if commits is None else commits
+        paths = [self._version_path(name, run, c.version) for run, c in sorted(found.items())]
         if not paths:
             raise FileNotFoundError(f"no table {self.path(name)}")
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -149,5 +150,9 @@ class TableStore:
         """A table's rows, of all its runs."""
         return self._read(name)
 
+    def read_commits(self, name: str, commits: dict[str, Commit]) -> DataFrame:
+        """The rows of some of the runs that ``commits`` gave."""
+        return self._read(name, commits=commits)
+
     def exists(self, name: str) -> bool:
         return bool(self.commits(name))

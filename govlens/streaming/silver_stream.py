@@ -8,22 +8,29 @@ last field of the ordered struct: among equal raw values the earliest arrival
 wins, so the carried time is the batch that last changed the pair's record,
 which becomes ``_silver_loaded_at``.
 
-Each micro-batch writes the pairs it touched into a change folder named after
-the batch (replays replace their own folder). The current Silver table is the
-latest change per pair, cleaned.
+Each micro-batch writes the pairs it touched as a set of changes. The smallest
+record of a pair among all changes is its Silver record, so neither their order
+nor a repeated batch matters. Every ``MERGE_AFTER`` sets are merged into one table
+with a single record per pair, and their folders are used again. Reading Silver
+thus takes that table and a bounded number of sets, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from govlens.operators.clean import clean_records, has_ids
-from govlens.sources.store import TableStore
+from govlens.sources.store import TableStore, run_key
 from govlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
-from govlens.streaming.landing_stream import MAX_FILE_AGE, batch_label
+from govlens.streaming.landing_stream import MAX_FILE_AGE
 
 CHANGES_TABLE = "silver_changes"
+MERGED_TABLE = "silver_merged"
+#: Sets of changes after which they are merged.
+MERGE_AFTER = 50
 _TK, _CK, _BEST = "_trimmed_table_id", "_trimmed_column_id", "_best"
 
 
@@ -42,15 +49,31 @@ def best_records(raw_stream: DataFrame) -> DataFrame:
     )
 
 
-def write_changes(batch: DataFrame, batch_id: int, store: TableStore, progress: str = "") -> None:
-    rows = batch.select(
-        _TK,
-        _CK,
-        *[F.col(f"{_BEST}.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS)],
-        F.col(f"{_BEST}.arrived_at").alias("_silver_loaded_at"),
-        F.lit(batch_id).cast("bigint").alias("_batch_id"),
-    )
-    store.write_run(rows, CHANGES_TABLE, batch_label(batch_id, progress))
+def _chosen(store: TableStore) -> tuple[DataFrame | None, int, set[str]]:
+    """The chosen record of each pair so far, the number of the newest set of changes
+    and the runs that hold sets not merged yet."""
+    # In this order, as sets that are merged in between are then read from the table.
+    sets = store.commits(CHANGES_TABLE)
+    merged = store.commits(MERGED_TABLE)
+    merged_to = max((c.figures["merged_to"] for c in merged.values()), default=0)
+    newest = max((c.figures["number"] for c in sets.values()), default=0)
+    waiting = {run: c for run, c in sets.items() if c.figures["number"] > merged_to}
+    parts = [store.read_commits(name, found) for name, found in ((MERGED_TABLE, merged), (CHANGES_TABLE, waiting)) if found]
+    if not parts:
+        return None, newest, set()
+    records = reduce(DataFrame.unionByName, parts)
+    return records.groupBy(_TK, _CK).agg(F.min(_BEST).alias(_BEST)), newest, set(waiting)
+
+
+def write_changes(batch: DataFrame, store: TableStore, merge_after: int = MERGE_AFTER) -> None:
+    """Add the pairs of a batch as a set of changes, after merging earlier sets if
+    ``merge_after`` of them wait. One stream at a time may write to a store."""
+    chosen, newest, waiting = _chosen(store)
+    if len(waiting) >= merge_after:
+        store.write_run(chosen, MERGED_TABLE, "all", {"merged_to": newest})
+        waiting = set()
+    free = next(str(i) for i in range(merge_after) if run_key(i) not in waiting)
+    store.write_run(batch, CHANGES_TABLE, free, {"number": newest + 1})
 
 
 def start_silver_stream(
@@ -71,7 +94,7 @@ def start_silver_stream(
     writer = (
         best_records(reader.parquet(raw_folder))
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_changes(df, bid, store, checkpoint_location))
+        .foreachBatch(lambda batch, _: write_changes(batch, store))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -79,13 +102,10 @@ def start_silver_stream(
 
 
 def current_silver(store: TableStore) -> DataFrame:
-    """The Silver table as of the last committed batch: per pair the latest
-    change, cleaned, with the time its record last changed."""
-    if not store.exists(CHANGES_TABLE):
+    """The Silver table as of the last written batch: the chosen record of each pair,
+    cleaned, with the time it last changed."""
+    chosen, _, _ = _chosen(store)
+    if chosen is None:
         return clean_records(store.spark.createDataFrame([], RAW_SCHEMA), None).where(F.lit(False))
-    changes = store.read(CHANGES_TABLE)
-    latest = changes.groupBy(_TK, _CK).agg(
-        F.max_by(F.struct(*RAW_COLUMNS, "_silver_loaded_at"), F.col("_batch_id")).alias("_row")
-    )
-    rows = latest.select(*[F.col(f"_row.{c}").alias(c) for c in RAW_COLUMNS], F.col("_row._silver_loaded_at").alias("_at"))
+    rows = chosen.select(*[F.col(f"{_BEST}.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS)], F.col(f"{_BEST}.arrived_at").alias("_at"))
     return clean_records(rows, F.col("_at"))

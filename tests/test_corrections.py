@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from govlens import plans, queries as q
-from govlens.operators import clean, corrections
+from govlens.operators import clean, corrections, personal_data
 from govlens.plans.publish import CORRECTED_TABLE, UNMATCHED_TABLE
 from govlens.sources import reviews
 from govlens.sources.store import TableStore
@@ -115,7 +115,7 @@ def test_personal_data_estimates_fit_the_flags(spark, data_root, tables):
     import numpy as np
 
     silver = q.silver_columns(spark, os.path.join(data_root, tables)).cache()
-    found = corrections.likely_pii(silver).toPandas()
+    found = personal_data.likely_pii(silver).toPandas()
     assert len(found) == silver.count() and found["pii_probability"].between(0, 1).all()
     known = found[found["pii_flag"].notna()]
     flag, p = known["pii_flag"].astype(float), known["pii_probability"].clip(1e-9, 1 - 1e-9)
@@ -135,9 +135,29 @@ def test_personal_data_follows_names_and_needs_flags(spark):
         for n, f in flags.items()
         for i in range(21)
     ]
-    found = {r["column_id"]: r["pii_probability"] for r in corrections.likely_pii(catalog(spark, *records)).collect()}
+    found = {r["column_id"]: r["pii_probability"] for r in personal_data.likely_pii(catalog(spark, *records)).collect()}
     assert found["email20"] > 0.95 and found["Email20"] < 0.05 and found["amount20"] < 0.05
-    assert corrections.likely_pii(catalog(spark, {"table_id": "t", "column_id": "c"})).count() == 0
+    assert personal_data.likely_pii(catalog(spark, {"table_id": "t", "column_id": "c"})).count() == 0
+
+
+def test_personal_data_under_unseen_names_follows_descriptions(spark):
+    """Every name is borne by one record; the descriptions tell, and some flags are wrong."""
+    private, plain = ("home address of the customer", "customer phone at home"), ("total of the invoice", "invoice line total")
+    records = []
+    for i in range(200):
+        private_one = i % 4 == 0
+        flag = None if i >= 160 else str(private_one != (i % 20 == 7 or i % 40 == 8)).lower()
+        text = (private if private_one else plain)[i // 4 % 2]
+        records.append({"table_id": "t", "column_id": str(i), "column_name": f"c{i}", "column_desc": text, "pii_flag": flag})
+    found = {int(r["column_id"]): r["pii_probability"] for r in personal_data.likely_pii(catalog(spark, *records)).collect()}
+    assert min(p for i, p in found.items() if i % 4 == 0) > 0.5 > max(p for i, p in found.items() if i % 4)
+
+
+def test_personal_data_when_all_flags_agree(spark):
+    for flag, sure in (("true", 1.0), ("false", 0.0)):
+        records = [{"table_id": "t", "column_id": str(i), "column_name": f"c{i}", "pii_flag": flag if i else None} for i in range(4)]
+        found = personal_data.likely_pii(catalog(spark, *records)).collect()
+        assert len(found) == 4 and all(abs(r["pii_probability"] - sure) < 0.02 for r in found)
 
 
 def test_published_tables_and_dashboard(spark, data_root):

@@ -123,9 +123,9 @@ def test_silver_stream_replays_a_failed_batch(spark, scratch, monkeypatch):
 
     real = silver_stream.write_changes
 
-    def fails_after_writing(batch, batch_id, *where):
-        real(batch, batch_id, *where)
-        if batch_id == 1:
+    def fails_after_writing(batch, store):
+        real(batch, store)
+        if len(store.commits(silver_stream.CHANGES_TABLE)) == 2:
             raise RuntimeError("stopped after writing, before the batch was committed")
 
     monkeypatch.setattr(silver_stream, "write_changes", fails_after_writing)
@@ -137,3 +137,18 @@ def test_silver_stream_replays_a_failed_batch(spark, scratch, monkeypatch):
     everything = raw_df(spark, rows + [{"column_id": "C0 ", "table_id": "T1", "column_desc": "a"}])
     want = sorted(map(str, spark_rows(clean.silver_columns(everything).drop("_silver_loaded_at"))))
     assert sorted(map(str, spark_rows(current_silver(store).drop("_silver_loaded_at")))) == want
+
+
+def test_silver_stream_merges_changes_and_reuses_their_folders(spark, scratch):
+    from govlens.streaming import silver_stream
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = [{"column_id": f"C{i % 4}", "table_id": "T1", "column_desc": f"d{(7 * i) % 10}"} for i in range(10)]
+    for i, row in enumerate(rows):
+        # The number of sets to merge after may change between runs.
+        merge_after = 4 if i < 3 else 3
+        silver_stream.write_changes(silver_stream.best_records(raw_df(spark, [row])), store, merge_after)
+        assert len(store.commits(silver_stream.CHANGES_TABLE)) <= 3
+        want = clean.silver_columns(raw_df(spark, rows[: i + 1])).drop("_silver_loaded_at")
+        assert sorted(map(str, spark_rows(current_silver(store).drop("_silver_loaded_at")))) == sorted(map(str, spark_rows(want)))
+    assert store.commits(silver_stream.MERGED_TABLE)["rall"].figures == {"merged_to": 9}

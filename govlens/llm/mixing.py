@@ -193,12 +193,13 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     each row as many times as it has copies, columns unchanged.
 
     A null text has no words. Documents without words are taken by the same
-    chance as others. Rows that are alike in id, source and text are settled
-    each for itself, but share one number of copies if they meet in the join.
+    chance as others. Ids may be null or repeated. Rows alike in id, source and text
+    count as one document as long as all of them, so each is taken equally often; no row
+    is taken more than twice.
     """
     row, taken = fresh(docs, "row_key"), fresh(docs, "copies")
     keyed = docs.withColumn(row, _row_key())
-    sizes = cut_lineage(keyed.select(F.col(row).alias("key"), "source", word_count(text_of()).alias("size")).distinct())
+    sizes = cut_lineage(keyed.groupBy(F.col(row).alias("key"), "source").agg(F.sum(word_count(text_of())).alias("size")))
     chosen = copies(sizes, source_targets(sizes), seed).select(F.col("key").alias(row), F.col("copies").alias(taken))
     return (
         keyed.join(chosen.where(F.col(taken) > 0), row)
@@ -208,13 +209,21 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def _row_key() -> Column:
-    return F.xxhash64("doc_id", "source", F.coalesce(F.length("text"), F.lit(-1)))
+    """A number for each row; equal if id, source and text are."""
+    return F.xxhash64(*[part for c in ("doc_id", "source", "text") for part in (F.col(c).isNull(), F.col(c))])
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix takes of each document, beside its source's target."""
-    docs = read_table(spark, tables_dir, "documents")
-    sizes = cut_lineage(docs.select("doc_id", F.col("doc_id").alias("key"), "source", word_count(text_of()).alias("size")))
+    """Words that the mix takes of each document, beside its source's target. Each row
+    counts for itself, also if its id is null or repeated."""
+    return taken_words(read_table(spark, tables_dir, "documents"))
+
+
+def taken_words(docs: DataFrame) -> DataFrame:
+    """The documents' sizes and the words that the mix takes of each (doc_id, size,
+    source_size, target, taken)."""
+    key = F.coalesce("doc_id", _row_key())
+    sizes = cut_lineage(docs.select("doc_id", key.alias("key"), "source", word_count(text_of()).alias("size")))
     return copies(sizes, source_targets(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )

@@ -100,6 +100,20 @@ def test_mixing_targets_and_copies(spark):
     assert mixing.mix(documents(spark, ODD_TEXTS).limit(0)).count() == 0
 
 
+def test_mixing_with_null_and_repeated_ids(spark):
+    # All ids are null or repeated, and some rows are wholly alike.
+    texts = [" ".join(words(i // 2 if i % 3 else i, 5 + i % 7)) for i in range(60)]
+    docs = documents(spark, texts, ["a"] * 20 + ["b"] * 40)
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 4 > 0, F.floor(F.col("doc_id") / 8)))
+    rows, mixed = (Counter((r["doc_id"], r["source"], r["text"]) for r in d.collect()) for d in (docs, mixing.mix(docs)))
+    assert set(mixed) <= set(rows) and all(n <= 2 * rows[k] for k, n in mixed.items())
+    taken = mixing.taken_words(docs).collect()
+    assert len(taken) == 60 and all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in taken)
+    for source_size, target in {(r["source_size"], r["target"]) for r in taken}:
+        # Within one document, the longest of which has 11 words, times two.
+        assert abs(sum(r["taken"] for r in taken if r["source_size"] == source_size) - target) <= 22
+
+
 def test_near_duplicates_and_clean_documents(spark):
     long = words(5, 400)
     near = [*long[:200], "changed", *long[201:]]

@@ -39,6 +39,9 @@ TOXIC_SCORE = 0.5
 SHORTEST, MISSPELT = 3, 5
 #: Most lexicon entries; the strongest are kept.
 LEXICON_ENTRIES = 2_000
+#: Most letters of an entry. Words are matched by how they begin, so longer ones are
+#: matched too.
+LONGEST = 12
 
 _WORD = re.compile(r"\w+")
 _QUOTE = re.compile("[\"“”„«»]")
@@ -167,14 +170,14 @@ class ToxicityModel:
         return _sigmoid(x @ self.weights)
 
 
-def learn_lexicon(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, float]:
+def learn_lexicon(counts: pd.DataFrame, toxic: int, clean: int, most: int = LEXICON_ENTRIES) -> dict[str, float]:
     """Weighted word beginnings from their document counts (``term``,
     ``in_toxic``, ``in_clean``) in ``toxic`` and ``clean`` documents.
 
     An entry must be much more common in toxic documents than chance allows.
     A beginning that nearly always goes on with the same letter gives way to the
     longer one, so entries are whole words or stems. A longer entry is left out
-    where a shorter one says as much.
+    where a shorter one says as much. The ``most`` strongest entries are used.
     """
     if not toxic or not clean or not len(counts):
         return {}
@@ -188,7 +191,7 @@ def learn_lexicon(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, flo
         longest[term[:-1]] = max(longest.get(term[:-1], 0.0), count)
     keep &= np.array([longest.get(t, 0.0) < 0.9 * n for t, n in zip(counts["term"], a)])
     chosen = sorted(zip(counts["term"][keep], weight[keep], a[keep]), key=lambda r: (-r[1] * math.sqrt(r[2]), r[0]))
-    chosen = sorted(chosen[:LEXICON_ENTRIES], key=lambda r: (len(r[0]), r[0]))
+    chosen = sorted(chosen[:most], key=lambda r: (len(r[0]), r[0]))
     lexicon: dict[str, float] = {}
     for term, value, _ in chosen:
         shorter = max((lexicon.get(term[:k], 0.0) for k in range(SHORTEST, len(term))), default=0.0)
@@ -197,13 +200,13 @@ def learn_lexicon(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, flo
     return lexicon
 
 
-def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial document counts of all word beginnings, by label."""
+def _beginnings(batches: Iterator[pd.DataFrame], longest: int) -> Iterator[pd.DataFrame]:
+    """Partial document counts of all word beginnings of up to ``longest`` letters, by label."""
     for rows in batches:
         counts = (Counter(), Counter())
         for text, label in zip(rows["text"], rows["label"]):
             words = set(_WORD.findall(text.lower()))
-            counts[label].update({w[:k] for w in words for k in range(SHORTEST, min(len(w), 12) + 1)})
+            counts[label].update({w[:k] for w in words for k in range(SHORTEST, min(len(w), longest) + 1)})
         terms = sorted(counts[0].keys() | counts[1].keys())
         yield pd.DataFrame(
             {"term": terms, "in_toxic": [counts[1][t] for t in terms], "in_clean": [counts[0][t] for t in terms]}
@@ -222,13 +225,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarra
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS, folds: int = 5
+    docs: DataFrame,
+    labels: DataFrame,
+    sample: int = FIT_DOCUMENTS,
+    folds: int = 5,
+    most_entries: int = LEXICON_ENTRIES,
+    longest: int = LONGEST,
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Documents of fold 0 are never looked at. About ``sample`` reviewed
     documents, chosen by a hash of the id, are used: Spark counts their word
-    beginnings, and only those common enough to qualify reach the driver. A
+    beginnings, and only those common enough to qualify reach the driver. The lexicon
+    has at most ``most_entries`` of them, each of at most ``longest`` letters. A
     document whose labels disagree counts as toxic if at least half say so.
     Without reviewed documents of both kinds no word is toxic.
     """
@@ -238,14 +247,14 @@ def fit_toxicity(
     used = docs.select("doc_id", text_of().alias("text")).join(known, "doc_id").select("text", "label")
     sizes = {r["label"]: r["count"] for r in used.groupBy("label").count().collect()}
     counts = (
-        used.mapInPandas(_beginnings, "term string, in_toxic long, in_clean long")
+        used.mapInPandas(lambda batches: _beginnings(batches, longest), "term string, in_toxic long, in_clean long")
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
         # A term that qualifies is at least four times as common in toxic documents.
         .where((F.col("in_toxic") >= 3) & (F.col("in_toxic") * sizes.get(0, 0) >= 4 * F.col("in_clean") * sizes.get(1, 0)))
         .toPandas()
     )
-    lexicon = FuzzyLexicon(learn_lexicon(counts, sizes.get(1, 0), sizes.get(0, 0)))
+    lexicon = FuzzyLexicon(learn_lexicon(counts, sizes.get(1, 0), sizes.get(0, 0), most_entries))
 
     @F.pandas_udf("array<double>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -39,6 +39,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Most values that ``join_uneven`` treats as frequent.
+FREQUENT = 1_000
+
+
+def join_uneven(rows: DataFrame, sizes: DataFrame, on: list[str], count: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``sizes`` for values of ``on`` of which a few may
+    hold most rows.
+
+    ``sizes`` has one row per value, whose column ``count`` tells how many of the
+    ``total`` rows have it. At most FREQUENT values can hold more than one in
+    FREQUENT rows each; they are sent to every task, so their rows stay where they
+    are. The others are joined by a shuffle, which they load evenly.
+    """
+    often = F.col(count) > total / FREQUENT
+    frequent = F.broadcast(sizes.where(often))
+    others = rows.join(F.broadcast(sizes.where(often).select(*on)), on, "left_anti")
+    return rows.join(frequent, on).unionByName(others.join(sizes.where(~often), on))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that the environment
     variable TOKENIZER_DIR names."""

@@ -23,7 +23,7 @@ from govlens.llm import (
     vector_search,
 )
 from govlens.llm.pieces import PieceEncoder
-from govlens.llm.shared import tokenizer_path
+from govlens.llm.shared import join_uneven, tokenizer_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -139,6 +139,38 @@ def test_near_duplicates_close_to_the_threshold(spark):
     assert [classes[2 * i + 1] == 2 * i for i in range(40)] == [i % 2 == 0 for i in range(40)]
 
 
+def test_near_duplicates_against_all_pairs(spark):
+    """Large groups of equal and of slightly changed texts, and ids that repeat."""
+    texts = []
+    for i in range(12):
+        base = words(200 + i, 120)
+        for j in range(1 + 5 * (i % 4)):
+            changed = list(base)
+            if j % 3:
+                changed[10 * (j % 12)] = "changed"
+            texts.append(" ".join(changed))
+    texts += [None, "", "one two", "one two"]
+    docs = documents(spark, texts)
+    shared_id = documents(spark, texts[:1]).withColumn("doc_id", F.lit(len(texts) - 1).cast("long"))
+    found = near_duplicates.duplicate_classes(docs.union(shared_id)).toPandas()
+    assert len(found) == len(texts) + 1 and found.groupby("doc_id")["class_id"].nunique().max() == 1
+
+    units = [near_duplicates.regions(t or "") for t in texts]
+    least = list(range(len(texts)))
+    pairs = [(a, b) for a in least for b in range(a) if near_duplicates.likeness(units[a], units[b]) >= 0.8]
+    for a, b in [*pairs, (len(texts) - 1, 0)]:
+        low, high = sorted((least[a], least[b]))
+        least = [low if c == high else c for c in least]
+    assert dict(zip(found["doc_id"], found["class_id"])) == dict(enumerate(least))
+
+
+def test_uneven_join_equals_a_plain_join(spark):
+    rows = spark.range(3_000).select("id", F.when(F.col("id") < 2_000, 7).otherwise(F.col("id")).alias("key"))
+    sizes = rows.where("key != 2500").groupBy("key").agg(F.count("*").alias("size"))
+    joined = join_uneven(rows, sizes, ["key"], "size", 3_000)
+    assert sorted(joined.collect()) == sorted(rows.join(sizes, "key").collect())
+
+
 def test_components_of_a_long_path(spark):
     pairs = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in near_duplicates.components(pairs).collect()} == {(i, 0) for i in range(1, 41)}

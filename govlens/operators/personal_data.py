@@ -3,12 +3,15 @@ about themselves."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from govlens.sources.files import passing_folder
+from govlens.sources.store import shared_root
+
 #: The fields that the classifier reads.
 TEXT_FIELDS = ("column_name", "column_desc", "term_name", "term_description")
 
@@ -30,6 +33,15 @@ def _terms() -> Column:
     return F.concat(*parts)
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it is read back from a file. A model just fitted also holds the
+    summary of its training and with that the session, which tasks cannot be sent
+    once the session has observed the metrics of a query."""
+    with passing_folder(spark, shared_root(spark)) as folder:
+        model.save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")
+
+
 def likely_pii(silver: DataFrame, seen: int = 5, most_terms: int = 1 << 20, ridge: float = 0.1) -> DataFrame:
     """The probability that each record holds personal data, learned from all
     records whose flag is known.
@@ -55,6 +67,6 @@ def likely_pii(silver: DataFrame, seen: int = 5, most_terms: int = 1 << 20, ridg
         ).fit(vocabulary.transform(known))
     finally:
         known.unpersist()
-    return model.transform(vocabulary.transform(terms)).select(
+    return _without_summary(model, silver.sparkSession).transform(vocabulary.transform(terms)).select(
         "table_id", "column_id", "pii_flag", vector_to_array("_chances")[1].alias("pii_probability")
     )

@@ -6,6 +6,8 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from govlens import plans, queries as q
 from govlens.operators import clean, corrections, personal_data
@@ -160,6 +162,15 @@ def test_personal_data_when_all_flags_agree(spark):
         assert len(found) == 4 and all(abs(r["pii_probability"] - sure) < 0.02 for r in found)
 
 
+def test_personal_data_after_an_observed_query(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("rows")).count()
+    assert observed.get == {"rows": 3}
+    records = [{"table_id": "t", "column_id": str(i), "column_name": f"c{i % 2}", "pii_flag": str(i % 2 == 0).lower()} for i in range(20)]
+    found = personal_data.likely_pii(catalog(spark, *records)).collect()
+    assert len(found) == 20 and all((r["pii_probability"] > 0.5) == r["pii_flag"] for r in found)
+
+
 def test_published_tables_and_dashboard(spark, data_root):
     folder = os.path.join(data_root, "odd")
     for _ in range(2):

@@ -11,11 +11,13 @@ their product.
 
 Documents with the same shingles are set aside first; one of them stands for all.
 Sketches are cut into bands, and documents that agree in a whole band are
-candidates. A bucket of a band is not compared pair by pair: its members are
-compared with the most central of them, the one that shares buckets with the most
-documents, which in a group of copies is the text that the others derive from.
+candidates. The members of a band's bucket are first compared with the most central
+of them, the one that shares buckets with the most documents, which in a group of
+copies is the text that the others derive from. Linked documents form classes. Then
+members of a bucket that are not in one class yet are compared pair by pair, so no
+link between classes is missed, and large groups of copies cost little.
 Sketches only rule out pairs that are far from alike. The others are decided by
-the exact likeness of their shingles. Linked documents form classes.
+the exact likeness of their shingles.
 """
 
 from __future__ import annotations
@@ -137,15 +139,20 @@ def same_shingles(sketched: DataFrame) -> DataFrame:
     return sketched.groupBy("content", "print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
 
 
-def candidate_links(sketched: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (doc_id, center) to compare: each member of a bucket with its most
-    central one, ties going to the smallest id. Only the first document of each
-    group takes part, and counts as often as it has copies."""
+def shared_buckets(sketched: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets (band, key) that hold several texts: doc_id of each member and the
+    number of documents (members). Only the first document of each group takes part,
+    and counts as often as it has copies."""
     firsts = groups.select(F.col("first").alias("doc_id"), "content", "print", "copies")
     bands = sketched.select("doc_id", "content", "print", "bands").join(firsts, ["doc_id", "content", "print"])
     keys = bands.select("doc_id", "copies", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.sum("copies").alias("members"), F.count("*").alias("texts"))
-    members = cut_lineage(keys.drop("copies").join(shared.where("texts > 1").drop("texts"), ["band", "key"]))
+    return keys.drop("copies").join(shared.where("texts > 1").drop("texts"), ["band", "key"])
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Pairs (doc_id, center) to compare first: each member of a bucket with its most
+    central one, ties going to the smallest id."""
     central = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     ranked = members.join(central, "doc_id").select("band", "key", F.struct("reach", (-F.col("doc_id")).alias("id")).alias("place"))
     centers = ranked.groupBy("band", "key").agg((-F.max("place")["id"]).alias("center"))
@@ -157,8 +164,20 @@ def candidate_links(sketched: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def close_pairs(sketched: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs that their sketches don't rule out: doc_id, center and the
+def links_between_classes(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (doc_id, center) still to compare: all members of a bucket that are in
+    different classes, given the classes ``found`` so far (node, to)."""
+    classed = members.join(found.select(F.col("node").alias("doc_id"), "to"), "doc_id", "left").select(
+        "band", "key", "doc_id", F.coalesce("to", "doc_id").alias("class_id")
+    )
+    mixed = classed.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    open_ = cut_lineage(classed.join(mixed.select("band", "key"), ["band", "key"]))
+    others = open_.select("band", "key", F.col("doc_id").alias("center"), F.col("class_id").alias("other"))
+    return open_.join(others, ["band", "key"]).where("doc_id > center AND class_id != other").select("doc_id", "center").distinct()
+
+
+def close_pairs(sketched: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` that their sketches don't rule out: doc_id, center and the
     part of the center's pairs it belongs to."""
 
     @F.pandas_udf("double")
@@ -166,7 +185,7 @@ def close_pairs(sketched: DataFrame, groups: DataFrame, similarity: float) -> Da
         equal = [(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).mean() for x, y in zip(a, b)]
         return pd.Series(equal, dtype=float)
 
-    pairs = cut_lineage(candidate_links(sketched, groups))
+    pairs = cut_lineage(pairs)
     own = sketched.select("doc_id", "sketch")
     centers = pairs.groupBy("center").agg(F.count("*").alias("pairs")).join(
         own.select(F.col("doc_id").alias("center"), F.col("sketch").alias("other")), "center"
@@ -179,9 +198,9 @@ def close_pairs(sketched: DataFrame, groups: DataFrame, similarity: float) -> Da
     )
 
 
-def links(docs: DataFrame, sketched: DataFrame, groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Candidate pairs (doc_id, center) whose texts are at least as alike as
-    ``similarity``, among the first documents of all groups."""
+def links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of ``pairs`` (doc_id, center) whose texts are at least as alike as
+    ``similarity``."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         is_center = rows["doc_id"] == rows["center"]
@@ -190,7 +209,7 @@ def links(docs: DataFrame, sketched: DataFrame, groups: DataFrame, similarity: f
         alike = [any(likeness(units, c) >= similarity for c in centers) for units in map(regions, members["text"])]
         return members.loc[np.array(alike, bool), ["doc_id", "center"]]
 
-    close = cut_lineage(close_pairs(sketched, groups, similarity))
+    close = cut_lineage(close_pairs(sketched, pairs, similarity))
     wanted = close.union(close.select("center", "center", "part").distinct())
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     return wanted.join(texts, "doc_id").groupBy("center", "part").applyInPandas(compare, "doc_id long, center long")
@@ -234,7 +253,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     # An id that several texts share ties their groups together.
     own = member.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
     ties = member.join(own.where("first != last").select("doc_id"), "doc_id", "left_semi")
-    found = components(links(docs, sketched, groups, similarity).union(ties).toDF("a", "b"))
+    members = cut_lineage(shared_buckets(sketched, groups))
+    found = components(links(docs, sketched, candidate_links(members), similarity).union(ties).toDF("a", "b"))
+    more = links(docs, sketched, links_between_classes(members, found), similarity)
+    found = components(found.union(more).toDF("a", "b"))
     classes = (
         own.groupBy("first")
         .agg(F.count("*").alias("members"))

@@ -164,6 +164,26 @@ def test_near_duplicates_against_all_pairs(spark):
     assert dict(zip(found["doc_id"], found["class_id"])) == dict(enumerate(least))
 
 
+def test_near_duplicates_among_many_similar_texts(spark):
+    """Two texts that are alike, in buckets whose centers are too far from both."""
+    base = words(304, 400)
+
+    def changed(places, word="other"):
+        text = list(base)
+        for at in places:
+            text[5 * at + 4] = f"changed{at}"
+        text[5 * places[-1] + 4] = word
+        return " ".join(text)
+
+    # Each changed word changes five of 396 shingles. The first two differ in 8
+    # places, which leaves 0.817, and in 11 from the others, which leaves 0.756.
+    texts = [changed([0, 1, *range(2, 6)]), changed([0, 1, *range(6, 10)])]
+    texts += [changed(range(10 + 5 * i, 15 + 5 * i), f"variant{j}") for i in range(12) for j in range(4)]
+    docs = documents(spark, texts)
+    classes = dict(near_duplicates.duplicate_classes(docs).collect())
+    assert classes == {0: 0, 1: 0, **{i: i - (i - 2) % 4 for i in range(2, 50)}}
+
+
 def test_uneven_join_equals_a_plain_join(spark):
     rows = spark.range(3_000).select("id", F.when(F.col("id") < 2_000, 7).otherwise(F.col("id")).alias("key"))
     sizes = rows.where("key != 2500").groupBy("key").agg(F.count("*").alias("size"))

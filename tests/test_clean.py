@@ -157,3 +157,10 @@ def test_table_score_rounds_half_up_exactly(spark):
     silver = clean.silver_columns(raw_rows(spark, rows))
     summary = rollups.table_governance_summary(rules.column_governance_detail(silver), profile.table_profile(silver)).first()
     assert summary["table_completeness_pct"] == 3.13 and summary["maturity_tier"] == "Low"
+
+
+def test_only_rows_of_repeated_pairs_are_ranked(spark):
+    rows = spark.range(3_000).select(F.concat(F.lit("t"), "id").alias("table_id"), F.lit("c").alias("column_id"), "id")
+    raw = rows.union(rows.where("id % 100 = 0").withColumn("table_id", F.concat("table_id", F.lit(" "))))
+    marked = [r["id"] for r in clean._mark_repeated(raw, raw).where("_repeated").collect()]
+    assert all(marked.count(i) == 2 for i in range(0, 3_000, 100)) and len(marked) < 90

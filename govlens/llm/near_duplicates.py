@@ -14,10 +14,11 @@ Sketches are cut into bands, and documents that agree in a whole band are
 candidates. The members of a band's bucket are first compared with the most central
 of them, the one that shares buckets with the most documents, which in a group of
 copies is the text that the others derive from. Linked documents form classes. Then
-members of a bucket that are not in one class yet are compared pair by pair, so no
-link between classes is missed, and large groups of copies cost little.
-Sketches only rule out pairs that are far from alike. The others are decided by
-the exact likeness of their shingles.
+the members of a bucket that are not in one class yet are compared with each other,
+so no link between classes is missed, and large groups of copies cost little.
+
+Texts are compared in groups that are sent to one task with each text once, so pairs
+are never rows of a table. What decides is the exact likeness of their shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from govlens.functions.marking import mark_listed
 from govlens.llm.shared import cut_lineage, join_uneven, text_of
 from govlens.sources.tables import read_table
 
@@ -39,11 +41,10 @@ SIMILARITY = 0.8
 #: documents agree in at least one band with a probability of 0.997.
 BANDS, ROWS = 32, 8
 COORDINATES = BANDS * ROWS
-#: How far the similarity of two sketches may lie below the one asked for, four
-#: standard errors, before a pair is ruled out without a look at the texts.
-SLACK = 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
 #: Texts compared with a center in one group of work, on average.
 TOGETHER = 64
+#: Members of a bucket in one block, on average. Blocks are compared two by two.
+BLOCK = 1_000
 
 _DARTS = COORDINATES * (math.log(COORDINATES) + 2)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -110,9 +111,36 @@ def sketch(units: np.ndarray) -> np.ndarray:
     return out
 
 
+def merging_links(ids: list[int], classes: list[int], units: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of ``ids`` that join all those of their ``classes`` between which some texts,
+    given by their regions, are at least as alike as ``similarity``."""
+    own, sizes = np.unique(classes, return_inverse=True, return_counts=True)[1:]
+    # Members of small classes come first, as a large one then has nothing left to compare.
+    order = np.lexsort((own, sizes[own]))
+    own, lengths = own[order], np.array([len(units[i]) for i in order])
+    codes = np.unique(np.concatenate([units[i] for i in order]), return_inverse=True)[1]
+    starts = np.cumsum(lengths) - lengths
+    has, found = np.zeros(len(codes), np.int32), []
+    for i in range(len(order) - 1):
+        later = own[i + 1 :]
+        if (later == own[i]).all():
+            continue
+        unit = codes[starts[i] : starts[i + 1]]
+        has[unit] = 1
+        common = np.add.reduceat(has[codes[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
+        has[unit] = 0
+        alike = common / (lengths[i] + lengths[i + 1 :] - common) >= similarity
+        for other, at in zip(*np.unique(np.where(alike, later, own[i]), return_index=True)):
+            if other != own[i]:
+                found.append((ids[order[i]], ids[order[i + 1 + at]]))
+                own[own == other] = own[i]
+    return found
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, sketch (32-bit numbers), bands (a hash of each), content (a hash
+    """doc_id, bands (a hash of each band of the sketch and its number), content (a hash
     of all shingles) and print (a hash of the sketch) of whole texts."""
+    numbers = np.arange(BANDS, dtype=np.uint64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -121,14 +149,14 @@ def sketches(docs: DataFrame) -> DataFrame:
                 units = regions(text)
                 made.append(sketch(units))
                 content.append(_mixed(units).sum(dtype=np.uint64).astype(np.int64))
-            keys = [_mixed((s.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)).view(np.int64) for s in made]
+            keys = [_mixed((s.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + numbers).view(np.int64) for s in made]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "sketch": [s.tobytes() for s in made], "bands": keys, "content": content})
 
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), text_of().alias("text"))
         .mapInPandas(run, "doc_id long, sketch binary, bands array<long>, content long")
-        .withColumn("print", F.xxhash64("sketch"))
+        .select("doc_id", "bands", "content", F.xxhash64("sketch").alias("print"))
     )
 
 
@@ -140,79 +168,84 @@ def same_shingles(sketched: DataFrame) -> DataFrame:
 
 
 def shared_buckets(sketched: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets (band, key) that hold several texts: doc_id of each member and the
-    number of documents (members). Only the first document of each group takes part,
-    and counts as often as it has copies."""
+    """Buckets that hold several texts: key, doc_id of each member and the number of
+    documents (members). Only the first document of each group takes part, and counts
+    as often as it has copies."""
     firsts = groups.select(F.col("first").alias("doc_id"), "content", "print", "copies")
-    bands = sketched.select("doc_id", "content", "print", "bands").join(firsts, ["doc_id", "content", "print"])
-    keys = bands.select("doc_id", "copies", F.posexplode("bands").alias("band", "key"))
-    shared = keys.groupBy("band", "key").agg(F.sum("copies").alias("members"), F.count("*").alias("texts"))
-    return keys.drop("copies").join(shared.where("texts > 1").drop("texts"), ["band", "key"])
+    bands = sketched.join(firsts, ["doc_id", "content", "print"])
+    keys = bands.select("doc_id", "copies", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.sum("copies").alias("members"), F.count("*").alias("texts")).where("texts > 1")
+    shared = cut_lineage(shared.drop("texts"))
+    # Most keys occur once. They are left out before the others are shuffled.
+    likely = mark_listed(keys.drop("copies"), F.col("key"), shared.select("key"), "_shared").where("_shared")
+    return likely.drop("_shared").join(shared, "key")
+
+
+def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``members``, and of a few others."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    ids = members.select("doc_id").distinct().select(F.xxhash64("doc_id"))
+    return mark_listed(texts, F.xxhash64("doc_id"), ids, "_member").where("_member").select("doc_id", "text")
 
 
-def candidate_links(members: DataFrame) -> DataFrame:
-    """Pairs (doc_id, center) to compare first: each member of a bucket with its most
-    central one, ties going to the smallest id."""
+def groups_around_centers(members: DataFrame) -> DataFrame:
+    """Groups of texts to compare first (group, part, doc_id, class_id): each member of a
+    bucket with its most central one, ties going to the smallest id. The texts around
+    a center are dealt out to several groups if they are many."""
     central = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
-    ranked = members.join(central, "doc_id").select("band", "key", F.struct("reach", (-F.col("doc_id")).alias("id")).alias("place"))
-    centers = ranked.groupBy("band", "key").agg((-F.max("place")["id"]).alias("center"))
-    return (
-        members.join(centers, ["band", "key"])
-        .where(F.col("doc_id") != F.col("center"))
-        .select("doc_id", "center")
-        .distinct()
+    ranked = members.join(central, "doc_id").select("key", F.struct("reach", (-F.col("doc_id")).alias("id")).alias("place"))
+    centers = ranked.groupBy("key").agg((-F.max("place")["id"]).alias("center"))
+    pairs = members.join(centers, "key").where("doc_id != center").select("doc_id", "center").distinct()
+    pairs = cut_lineage(pairs)
+    sizes = pairs.groupBy("center").agg(F.count("*").alias("pairs"))
+    dealt = join_uneven(pairs, sizes, ["center"], "pairs", pairs.count()).select(
+        F.col("center").alias("group"), F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("pairs") / TOGETHER)).alias("part"), "doc_id"
     )
+    both = dealt.union(dealt.select("group", "part", "group").distinct())
+    return both.withColumn("class_id", F.col("doc_id"))
 
 
-def links_between_classes(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (doc_id, center) still to compare: all members of a bucket that are in
-    different classes, given the classes ``found`` so far (node, to)."""
+def groups_between_classes(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Groups of texts still to compare (group, part, doc_id, class_id): the members of
+    each bucket that holds several classes, given the classes ``found`` so far (node,
+    to). Buckets with the same members are one. A large one is cut into blocks, and each
+    two of them make a group."""
     classed = members.join(found.select(F.col("node").alias("doc_id"), "to"), "doc_id", "left").select(
-        "band", "key", "doc_id", F.coalesce("to", "doc_id").alias("class_id")
+        "key", "doc_id", F.coalesce("to", "doc_id").alias("class_id")
     )
-    mixed = classed.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    open_ = cut_lineage(classed.join(mixed.select("band", "key"), ["band", "key"]))
-    others = open_.select("band", "key", F.col("doc_id").alias("center"), F.col("class_id").alias("other"))
-    return open_.join(others, ["band", "key"]).where("doc_id > center AND class_id != other").select("doc_id", "center").distinct()
-
-
-def close_pairs(sketched: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` that their sketches don't rule out: doc_id, center and the
-    part of the center's pairs it belongs to."""
-
-    @F.pandas_udf("double")
-    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-        equal = [(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).mean() for x, y in zip(a, b)]
-        return pd.Series(equal, dtype=float)
-
-    pairs = cut_lineage(pairs)
-    own = sketched.select("doc_id", "sketch")
-    centers = pairs.groupBy("center").agg(F.count("*").alias("pairs")).join(
-        own.select(F.col("doc_id").alias("center"), F.col("sketch").alias("other")), "center"
+    classed = cut_lineage(classed)
+    buckets = classed.groupBy("key").agg(
+        F.min("class_id").alias("low"),
+        F.max("class_id").alias("high"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("hash"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("other_hash"),
     )
+    mixed = buckets.where("low < high").groupBy("texts", "hash", "other_hash").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("texts") / BLOCK)
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     return (
-        join_uneven(pairs.join(own, "doc_id"), centers, ["center"], "pairs", pairs.count())
-        .where(agreement("sketch", "other") >= similarity - SLACK)
-        .select("doc_id", "center", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("pairs") / TOGETHER)).alias("part"))
-        .distinct()
+        classed.join(mixed.select("key", blocks.alias("blocks")), "key")
+        .select("key", "doc_id", "class_id", "blocks", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+        .select(
+            F.col("key").alias("group"),
+            (F.least("block", "with") * F.col("blocks") + F.greatest("block", "with")).alias("part"),
+            "doc_id",
+            "class_id",
+        )
     )
 
 
-def links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those of ``pairs`` (doc_id, center) whose texts are at least as alike as
-    ``similarity``."""
+def links(texts: DataFrame, groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of documents that join the classes in each of ``groups`` between which
+    some texts are at least as alike as ``similarity``."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        is_center = rows["doc_id"] == rows["center"]
-        centers = [regions(t) for t in rows.loc[is_center, "text"].unique()]
-        members = rows.loc[~is_center]
-        alike = [any(likeness(units, c) >= similarity for c in centers) for units in map(regions, members["text"])]
-        return members.loc[np.array(alike, bool), ["doc_id", "center"]]
-
-    close = cut_lineage(close_pairs(sketched, pairs, similarity))
-    wanted = close.union(close.select("center", "center", "part").distinct())
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    return wanted.join(texts, "doc_id").groupBy("center", "part").applyInPandas(compare, "doc_id long, center long")
+        units = [regions(text) for text in rows["text"]]
+        found = merging_links(rows["doc_id"].tolist(), rows["class_id"].tolist(), units, similarity)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return groups.join(texts, "doc_id").groupBy("group", "part").applyInPandas(compare, "a long, b long")
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -254,8 +287,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     own = member.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
     ties = member.join(own.where("first != last").select("doc_id"), "doc_id", "left_semi")
     members = cut_lineage(shared_buckets(sketched, groups))
-    found = components(links(docs, sketched, candidate_links(members), similarity).union(ties).toDF("a", "b"))
-    more = links(docs, sketched, links_between_classes(members, found), similarity)
+    texts = cut_lineage(texts_of(docs, members))
+    found = components(links(texts, groups_around_centers(members), similarity).union(ties).toDF("a", "b"))
+    more = links(texts, groups_between_classes(members, found), similarity)
     found = components(found.union(more).toDF("a", "b"))
     classes = (
         own.groupBy("first")

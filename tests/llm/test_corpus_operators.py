@@ -184,6 +184,26 @@ def test_near_duplicates_among_many_similar_texts(spark):
     assert classes == {0: 0, 1: 0, **{i: i - (i - 2) % 4 for i in range(2, 50)}}
 
 
+def test_links_that_merge_classes_do_not_grow_with_the_pairs():
+    """All texts of two kinds are alike pair by pair; one link for each text is enough."""
+    units = [near_duplicates.regions(" ".join([*words(400 + i % 2, 200), f"end{i}"])) for i in range(60)]
+    found = near_duplicates.merging_links(list(range(60)), list(range(60)), units, 0.8)
+    assert len(found) == 58 and all((a - b) % 2 == 0 for a, b in found)
+    classes = [i % 2 if i < 50 else i for i in range(60)]
+    assert len(near_duplicates.merging_links(list(range(60)), classes, units, 0.8)) == 10
+
+
+def test_near_duplicates_in_blocks_of_a_large_bucket(spark, monkeypatch):
+    """Links between blocks of a bucket are found like those inside one."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    texts = spark.createDataFrame([(i, " ".join([*words(500 + i // 2, 100), f"end{i}"])) for i in range(20)], "doc_id long, text string")
+    members = texts.select(F.lit(7).cast("long").alias("key"), "doc_id")
+    groups = near_duplicates.groups_between_classes(members, spark.createDataFrame([], "node long, to long"))
+    assert groups.groupBy("group", "part").count().agg(F.max("count")).first()[0] < 20
+    found = near_duplicates.links(texts, groups).collect()
+    assert {tuple(sorted(pair)) for pair in found} == {(i, i + 1) for i in range(0, 20, 2)}
+
+
 def test_uneven_join_equals_a_plain_join(spark):
     rows = spark.range(3_000).select("id", F.when(F.col("id") < 2_000, 7).otherwise(F.col("id")).alias("key"))
     sizes = rows.where("key != 2500").groupBy("key").agg(F.count("*").alias("size"))

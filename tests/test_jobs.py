@@ -86,6 +86,13 @@ def test_silver_and_gold_refresh(spark, scratch, landing_df):
     assert snapshot(store) == before
 
 
+def test_silver_refresh_stores_no_second_copy_of_the_kept_records(spark, scratch, landing_df):
+    store = TableStore(spark, scratch)
+    plans.bronze_ingest(landing_df, store, T1)
+    plans.silver_refresh(store.read(RAW_TABLE), read_log(store), store, T1)
+    assert not store.exists("working/kept_records")
+
+
 def test_silver_refresh_reports_an_empty_log(spark, scratch, landing_df):
     store = TableStore(spark, scratch)
     plans.bronze_ingest(landing_df, store, T1)

@@ -1,18 +1,16 @@
 """Keeping the Silver table current while raw records arrive as a stream.
 
-The chosen record of a trimmed (table_id, column_id) pair is the smallest by
-the dedupe order, so it is a running ``min`` that Spark's streaming
-aggregation keeps in its state store, one row per pair, pre-aggregated within
-each micro-batch before the state is touched. The micro-batch time is the
-last field of the ordered struct: among equal raw values the earliest arrival
-wins, so the carried time is the batch that last changed the pair's record,
+Each micro-batch writes the chosen record of every trimmed (table_id, column_id)
+pair in it as a set of changes, with the time of the batch. The record that comes
+first in the dedupe order among all changes is the pair's Silver record, so neither
+the order of the sets nor a repeated batch matters, and the stream itself remembers
+nothing but which files it has read. Among equal raw values the earliest arrival
+wins, so the time of the chosen record is that of the batch that last changed it,
 which becomes ``_silver_loaded_at``.
 
-Each micro-batch writes the pairs it touched as a set of changes. The smallest
-record of a pair among all changes is its Silver record, so neither their order
-nor a repeated batch matters. Every ``MERGE_AFTER`` sets are merged into one table
-with a single record per pair, and their folders are used again. Reading Silver
-thus takes that table and a bounded number of sets, however long the stream has run.
+Every ``MERGE_AFTER`` sets are merged into one table with a single record per pair,
+and their folders are used again. Reading Silver thus takes that table and a bounded
+number of sets, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from govlens.operators.clean import clean_records, has_ids
+from govlens.operators.clean import clean_records, dedupe_records
 from govlens.sources.store import TableStore, run_key
 from govlens.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from govlens.streaming.landing_stream import MAX_FILE_AGE
@@ -31,22 +29,12 @@ CHANGES_TABLE = "silver_changes"
 MERGED_TABLE = "silver_merged"
 #: Sets of changes after which they are merged.
 MERGE_AFTER = 50
-_TK, _CK, _BEST = "_trimmed_table_id", "_trimmed_column_id", "_best"
-
-
-def best_records(raw_stream: DataFrame) -> DataFrame:
-    """Running choice per trimmed id pair of a raw-record stream."""
-    parts = []
-    for i, c in enumerate(RAW_COLUMNS):
-        parts.append(F.col(c).isNull().alias(f"n{i}"))
-        parts.append(F.col(c).alias(f"v{i}"))
-    parts.append(F.col("_arrived_at").alias("arrived_at"))
-    return (
-        has_ids(raw_stream)
-        .withColumn("_arrived_at", F.current_timestamp())
-        .groupBy(F.trim("table_id").alias(_TK), F.trim("column_id").alias(_CK))
-        .agg(F.min(F.struct(*parts)).alias(_BEST))
-    )
+_ARRIVED = "_arrived_at"
+
+
+def best_records(batch: DataFrame) -> DataFrame:
+    """The chosen record of each trimmed id pair of a batch, with the present time."""
+    return dedupe_records(batch).withColumn(_ARRIVED, F.current_timestamp())
 
 
 def _chosen(store: TableStore) -> tuple[DataFrame | None, int, set[str]]:
@@ -61,8 +49,7 @@ def _chosen(store: TableStore) -> tuple[DataFrame | None, int, set[str]]:
     parts = [store.read_commits(name, found) for name, found in ((MERGED_TABLE, merged), (CHANGES_TABLE, waiting)) if found]
     if not parts:
         return None, newest, set()
-    records = reduce(DataFrame.unionByName, parts)
-    return records.groupBy(_TK, _CK).agg(F.min(_BEST).alias(_BEST)), newest, set(waiting)
+    return dedupe_records(reduce(DataFrame.unionByName, parts), then=[_ARRIVED]), newest, set(waiting)
 
 
 def write_changes(batch: DataFrame, store: TableStore, merge_after: int = MERGE_AFTER) -> None:
@@ -86,15 +73,13 @@ def start_silver_stream(
 ) -> StreamingQuery:
     """Start keeping Silver current from Parquet files of raw records landing
     in ``raw_folder``. A batch takes all waiting files, or at most
-    ``files_per_batch``. Progress and the per-pair state live in
-    ``checkpoint_location``."""
+    ``files_per_batch``. Progress lives in ``checkpoint_location``."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        best_records(reader.parquet(raw_folder))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: write_changes(batch, store))
+        reader.parquet(raw_folder)
+        .writeStream.foreachBatch(lambda batch, _: write_changes(best_records(batch), store))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -107,5 +92,4 @@ def current_silver(store: TableStore) -> DataFrame:
     chosen, _, _ = _chosen(store)
     if chosen is None:
         return clean_records(store.spark.createDataFrame([], RAW_SCHEMA), None).where(F.lit(False))
-    rows = chosen.select(*[F.col(f"{_BEST}.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS)], F.col(f"{_BEST}.arrived_at").alias("_at"))
-    return clean_records(rows, F.col("_at"))
+    return clean_records(chosen, F.col(_ARRIVED))

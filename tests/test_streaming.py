@@ -152,3 +152,13 @@ def test_silver_stream_merges_changes_and_reuses_their_folders(spark, scratch):
         want = clean.silver_columns(raw_df(spark, rows[: i + 1])).drop("_silver_loaded_at")
         assert sorted(map(str, spark_rows(current_silver(store).drop("_silver_loaded_at")))) == sorted(map(str, spark_rows(want)))
     assert store.commits(silver_stream.MERGED_TABLE)["rall"].figures == {"merged_to": 9}
+
+
+def test_silver_stream_keeps_no_record_in_its_progress(spark, scratch):
+    folder, progress = os.path.join(scratch, "raw"), os.path.join(scratch, "progress")
+    raw_df(spark, [{"column_id": "C1", "table_id": "T1"}]).write.parquet(folder)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    start_silver_stream(spark, folder, store, progress).awaitTermination()
+    assert current_silver(store).count() == 1
+    # Spark keeps the rows that a stream remembers in this folder.
+    assert not os.path.exists(os.path.join(progress, "state"))

@@ -4,6 +4,7 @@ exact round trips or results worked out by hand."""
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,22 @@ def test_pieces_tokenize_like_the_whole_text(name):
         assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0], repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_go_to_the_model_directly(name):
+    encoder = PieceEncoder(tokenizer_path(name), 0)
+    whole = encoder.tokenizer
+    # Letters that change their number or their form when normalised, and other scripts.
+    odd = ["\u0130stanbul", "\u1112\u1161\u11ab", "\u039f\u03a3", "\u6587\u5b57", "e\u0301t\u00e9", "\u017fs", "\u00aa", "x\u0e33"]
+    text = "".join(a + w + b for w in odd + words(5, 50) for a in ("", " ", "\n", "\n ", ".") for b in ("", ".", ",", "'s", ".,"))
+    for each in [text, *odd, *(f" {w}," for w in odd)]:
+        ids = np.frombuffer(next(encoder.encode([each])), "<u4").tolist()
+        assert ids == [*whole.encode(each, add_special_tokens=False).ids, 0], repr(each)
+    plain = "\n".join(f"{' '.join(words(seed, 20))}, and so on." for seed in range(9))
+    encoder.tokenizer = SimpleNamespace(normalizer=whole.normalizer, model=whole.model)
+    ids = np.frombuffer(next(encoder.encode([plain])), "<u4").tolist()
+    assert ids == [*whole.encode(plain, add_special_tokens=False).ids, 0]
+
+
 def test_encoded_documents_are_in_order(spark):
     docs = documents(spark, ODD_TEXTS)
     blocks = token_codes.encode_documents(docs, tokenizer_path("byte_bpe_50k.json"))
